@@ -326,3 +326,12 @@ REFERENCE_SQL = {
     "intraday_hourly_bars": INTRADAY_HOURLY_BARS_SQL,
     "intraday_90m_bars": INTRADAY_90M_BARS_SQL,
 }
+
+# Streaming trade bars: prints received more than 24 hours after execution are left out.
+STREAMING_TRADE_BARS_1M_SQL = TRADE_BARS_1M_SQL.replace(
+    "SELECT * FROM trades", "SELECT * FROM trades WHERE received_at <= ts + INTERVAL 24 HOUR"
+)
+REFERENCE_SQL["streaming_bronze_ingest"] = INGEST_DAILY_BARS_SQL
+REFERENCE_SQL["streaming_silver_prices"] = SILVER_PRICES_SQL
+REFERENCE_SQL["streaming_monthly_summary"] = MONTHLY_SUMMARY_SQL
+REFERENCE_SQL["streaming_trade_bars_1m"] = STREAMING_TRADE_BARS_1M_SQL

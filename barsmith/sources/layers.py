@@ -114,45 +114,55 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, path: str, processed: DataFrame) -> None:
-    """Replace the silver of every ``processed`` ticker with its rows in ``silver``.
+def replace_ticker_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, processed: DataFrame, schema: StructType
+) -> None:
+    """Replace the ``ticker=`` partitions of every ``processed`` ticker with its ``rows``.
 
     Partitions of tickers with rows are replaced by a dynamic-overwrite write. A processed ticker
-    whose cleaning left no rows is emptied with a static ``INSERT OVERWRITE ... PARTITION`` of no
-    rows, so none of its earlier silver remains. Tickers not processed are never touched.
+    without rows is emptied with a static ``INSERT OVERWRITE ... PARTITION`` of no rows, so none
+    of its earlier rows remain. Tickers not processed are never touched.
     """
-    cols = [f.name for f in schemas.SILVER.fields]
-    # The rebuilt rows are used twice (written, and their ticker set); keep them rather than
-    # recomputing deduplication and cleaning. Spilled to disk when memory is short, and rebuilt
-    # from lineage if an executor holding them is lost. Silver comes out of a window partitioned
-    # by ticker, so each ticker's partition folder is written by one task without a repartition.
-    rows = silver.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cols = [f.name for f in schema.fields]
+    # The rows are used twice (written, and their ticker set); keep them rather than recomputing
+    # them. Spilled to disk when memory is short, and rebuilt from lineage if an executor holding
+    # them is lost.
+    kept = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _dynamic_overwrite(rows, path, ["ticker"])
-        rebuilt = rows.select("ticker").distinct()
-        written = spark.read.schema(schemas.SILVER).parquet(path).select("ticker").distinct()
+        _dynamic_overwrite(kept, path, ["ticker"])
+        rebuilt = kept.select("ticker").distinct()
+        written = spark.read.schema(schema).parquet(path).select("ticker").distinct()
         emptied = processed.select("ticker").distinct().join(rebuilt, "ticker", "left_anti")
-        # Only processed tickers that still have stored silver need clearing; the list is bounded
-        # by the configured ticker set, so it is fine to bring it to the driver.
+        # Only processed tickers that still have stored rows need clearing; the list is bounded
+        # by the processed ticker set, so it is fine to bring it to the driver.
         to_clear = [r["ticker"] for r in emptied.join(written, "ticker", "left_semi").collect()]
     finally:
-        rows.unpersist()
+        kept.unpersist()
     if not to_clear:
         return
-    table = _catalog_name("silver", path)
-    data_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields if f.name != "ticker")
+    table = _catalog_name("ticker_table", path)
+    data = [f for f in schema.fields if f.name != "ticker"]
+    data_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({data_cols}, ticker STRING) "
         f"USING parquet PARTITIONED BY (ticker) LOCATION {_sql_text(path)}"
     )
-    nulls = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.SILVER.fields if f.name != "ticker"
-    )
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in data)
     for ticker in to_clear:
-        log.info("silver of %s is empty after cleaning; clearing its partition", ticker)
+        log.info("%s has no rows for %s after the rebuild; clearing its partition", path, ticker)
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ticker = {_sql_text(ticker)}) SELECT {nulls} WHERE false")
 
 
+def write_silver(spark: SparkSession, silver: DataFrame, path: str, processed: DataFrame) -> None:
+    """Replace the silver of every ``processed`` ticker with its rows in ``silver``.
+
+    A processed ticker whose cleaning left no rows ends with no silver; other tickers' silver is
+    left untouched. Silver comes out of a window partitioned by ticker, so each ticker's folder
+    is written by one task without a repartition.
+    """
+    replace_ticker_partitions(spark, silver, path, processed, schemas.SILVER)
+
+
 def read_silver(spark: SparkSession, path: str, tickers: DataFrame | None = None) -> DataFrame:
     """Stored silver, optionally only for ``tickers`` (pruned to their partitions at run time)."""
     silver = _read(spark, path, schemas.SILVER)
