@@ -43,16 +43,19 @@ def bronze_rows(raw: DataFrame, time_column: str = "Date") -> DataFrame:
 def latest_fetch_per_day(rows: DataFrame) -> DataFrame:
     """Keep, per ``(ticker, snapshot_date)``, only the rows of the fetch with the latest ``ingested_at``.
 
-    This is what replacing a ticker's snapshot file on a second fetch of the same UTC day does.
-    Fetch times compare as times (text is the tie-break), and every row of the surviving fetch
-    stays, repeated rows included. One shuffle on ``(ticker, snapshot_date)``; a group is one
-    ticker's fetches of one day, so its size is bounded by the fetches per day, not by the ticker.
+    This is what replacing a ticker's snapshot on a second fetch of the same UTC day does. Fetch
+    times compare as times, and every row of the surviving fetch stays, repeated rows included.
+
+    The latest fetch time per ticker and day is a small aggregate (one row per fetch day, reduced
+    map-side before its shuffle); the rows are then semi-joined to it. When the fetch list is small,
+    as in a daily incremental run, adaptive execution broadcasts it and the landed rows are not
+    shuffled at all; a long history of fetch days falls back to a shuffle join on
+    ``(ticker, snapshot_date)``, whose groups are one ticker's fetches of one day.
     """
-    fetch = F.struct(iso_text_to_ntz("ingested_at").alias("t"), F.col("ingested_at").alias("s"))
-    latest = F.max(fetch).over(Window.partitionBy("ticker", "snapshot_date"))
-    return rows.withColumn("_fetch", fetch).withColumn("_latest", latest).where(
-        F.col("_fetch") == F.col("_latest")
-    ).drop("_fetch", "_latest")
+    fetched = rows.withColumn("_fetched", iso_text_to_ntz("ingested_at"))
+    latest = fetched.groupBy("ticker", "snapshot_date").agg(F.max("_fetched").alias("_fetched"))
+    kept = fetched.join(latest, ["ticker", "snapshot_date", "_fetched"], "left_semi")
+    return kept.drop("_fetched")
 
 
 def keep_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -90,12 +90,12 @@ def write_bronze(bronze: DataFrame, path: str) -> None:
     """Write landed snapshots, replacing only the ``(snapshot_date, ticker)`` partitions present.
 
     A second fetch of a ticker on the same UTC day therefore replaces that day's snapshot, and
-    other days and tickers stay untouched. Input rows are already clustered by
-    ``(ticker, snapshot_date)`` (same-day replacement shuffles on them), so each partition folder
-    is written by one task: one file per ticker and day, not one per task.
+    other days and tickers stay untouched. Rows are clustered by the partition columns first, so
+    each partition folder is written by one task: one file per ticker and day, not one per task.
+    A partition holds one fetch, so no task gets more than one fetch's rows per folder.
     """
     cols = [f.name for f in schemas.BRONZE.fields]
-    _dynamic_overwrite(bronze.select(*cols), path, schemas.BRONZE_PARTITIONS)
+    _dynamic_overwrite(bronze.select(*cols).repartition(*schemas.BRONZE_PARTITIONS), path, schemas.BRONZE_PARTITIONS)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
