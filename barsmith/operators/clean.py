@@ -7,11 +7,12 @@ an invalid older one, which is not what the silver layer means.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import iso_text_to_ntz, utc_wall_clock
-from barsmith.functions.values import is_present, simple_return
+from barsmith.functions.values import is_present
+from barsmith.operators.series import MA_WINDOWS, add_daily_return, returns_and_moving_averages
 from barsmith.operators.snapshots import dedupe_snapshots
 from barsmith.sources.schemas import SILVER_COLUMNS
 
@@ -94,30 +95,35 @@ def clean_bars(df: DataFrame) -> DataFrame:
     return kept.withColumn("volume", F.col("volume").cast("long"))
 
 
-def add_daily_return(df: DataFrame, order: str = "date") -> DataFrame:
-    """``daily_return = close / previous close - 1`` per ticker; NULL on each ticker's first bar.
-
-    The previous bar is the latest earlier row of the same ticker, across gaps and month ends.
-    """
-    w = Window.partitionBy("ticker").orderBy(order)
-    return df.withColumn("daily_return", simple_return(F.col("close"), F.lag("close").over(w)))
-
-
 def prepare_bronze(df: DataFrame) -> DataFrame:
     """Normalise names, resolve the time column and check the required columns of bronze-like input."""
     return require_columns(resolve_time_column(normalize_columns(df)))
 
 
+def clean_prices(bronze: DataFrame) -> DataFrame:
+    """Bronze snapshots to clean bars without returns: deduplicate, then clean."""
+    return clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
+
+
+def silver_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Silver columns in their declared order, then ``extra`` and any other non-bookkeeping columns."""
+    rest = [c for c in df.columns if c not in SILVER_COLUMNS and c not in BRONZE_ONLY and c not in extra]
+    return df.select(*SILVER_COLUMNS, *extra, *rest)
+
+
 def silver_prices(bronze: DataFrame) -> DataFrame:
     """Bronze snapshots to silver bars: deduplicate, clean, add returns.
 
     Output columns are the silver columns in their declared order, followed by any extra columns
     the input carried (bronze bookkeeping columns are dropped). One row per ``(ticker, date)``.
     """
-    bars = prepare_bronze(bronze)
-    silver = add_daily_return(clean_bars(dedupe_snapshots(bars)))
-    extras = [c for c in silver.columns if c not in SILVER_COLUMNS and c not in BRONZE_ONLY]
-    return silver.select(*SILVER_COLUMNS, *extras)
+    return silver_columns(add_daily_return(clean_prices(bronze)))
+
+
+def enriched_prices(bronze: DataFrame, windows: tuple[int, ...] = MA_WINDOWS) -> DataFrame:
+    """Bronze snapshots straight to silver bars with moving averages, in one pass over each series."""
+    enriched = returns_and_moving_averages(clean_prices(bronze), windows)
+    return silver_columns(enriched, tuple(f"ma_{n}" for n in windows))
 
 
 def rejected_bars(bronze: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Matrices are produced in long form (one row per cell), which scales to any numbe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.values import is_finite, millions, percent
@@ -130,18 +130,18 @@ def return_histogram(bars: DataFrame, bins: int = 40) -> DataFrame:
     ``edge(i) = lo + i * ((hi - lo) / bins)``, bin ``i`` holds ``edge(i) <= x < edge(i + 1)`` and
     the last bin also holds ``hi``. Empty bins are included; tickers without returns give no rows.
 
-    Range, binning and counting run on the ticker partitioning: the range is a window over the
-    ticker (no join), counts are a partial aggregate, and the empty bins come from exploding
-    ``0 .. bins - 1`` per ticker against a map of at most ``bins`` counts.
+    Ranges and counts are partial aggregates, so a ticker with many returns is counted in every
+    task before any shuffle; the empty bins come from exploding ``0 .. bins - 1`` per ticker
+    against a map of at most ``bins`` counts.
     """
     if bins < 1:
         raise ValueError(f"bins must be positive, got {bins}")
     x = percent("daily_return")
     xs = bars.select("ticker", x.alias("x")).where(is_finite("x"))
-    by_ticker = Window.partitionBy("ticker")
-    lo0 = F.min("x").over(by_ticker)
-    hi0 = F.max("x").over(by_ticker)
-    ranged = xs.withColumns({"_lo0": lo0, "_hi0": hi0}).withColumns(
+    # Each ticker's range is a partial aggregate (one row per ticker), joined back on ticker: no
+    # task ever holds a whole ticker's returns.
+    ranges = xs.groupBy("ticker").agg(F.min("x").alias("_lo0"), F.max("x").alias("_hi0"))
+    ranged = xs.join(ranges, "ticker").withColumns(
         {
             "_lo": F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")),
             "_hi": F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")),

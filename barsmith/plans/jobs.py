@@ -52,7 +52,7 @@ def intraday_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.moving_averages(daily_silver(spark, tables_dir))
+    return clean.enriched_prices(daily_bronze(spark, tables_dir))
 
 
 def daily_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def lookback_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intraday_enriched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.moving_averages(intraday_silver(spark, tables_dir))
+    return clean.enriched_prices(intraday_bronze(spark, tables_dir))
 
 
 def intraday_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

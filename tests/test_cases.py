@@ -216,3 +216,29 @@ def test_reports_over_monthly(spark):
     assert [r["ticker"] for r in reports.latest_monthly_rows(df).collect()] == list("ABCDEF")
     assert reports.recent_months(df, n=1).count() == 8
     assert [r[0] for r in reports.last_n_months(df, n=5).collect()] == ["2024-02", "2024-01"]
+
+
+def test_blocked_windows_equal_whole_ticker_windows(spark, data_root):
+    import os
+
+    from pyspark.sql import Window
+
+    from barsmith.plans import jobs
+
+    silver = jobs.silver_prices(spark, os.path.join(data_root, "odd")).drop("daily_return").cache()
+    w = Window.partitionBy("ticker").orderBy("date")
+    direct = silver.withColumn("daily_return", F.col("close") / F.lag("close").over(w) - 1)
+    for n in (7, 30, 90):
+        frame = w.rowsBetween(1 - n, 0)
+        direct = direct.withColumn(f"ma_{n}", F.when(F.count("close").over(frame) == n, F.avg("close").over(frame)))
+    blocked = series.moving_averages(series.add_daily_return(silver, block_rows=2), block_rows=91)
+    cols = ["ticker", "date", "daily_return", "ma_7", "ma_30", "ma_90"]
+    got = {(r["ticker"], r["date"]): tuple(r)[2:] for r in blocked.select(*cols).collect()}
+    want = {(r["ticker"], r["date"]): tuple(r)[2:] for r in direct.select(*cols).collect()}
+    assert got.keys() == want.keys() and len(got) > 1000
+    for key, values in want.items():
+        for a, b in zip(got[key], values):
+            assert (a is None and b is None) or (a is not None and b is not None and a == pytest.approx(b, rel=1e-12))
+    with pytest.raises(ValueError):
+        series.moving_averages(silver, block_rows=50)
+    silver.unpersist()

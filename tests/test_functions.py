@@ -121,11 +121,15 @@ def test_plans_stay_in_the_jvm_and_reuse_partitioning(spark, data_root):
     for name in ("silver_prices", "enriched_prices", "monthly_summary", "return_histogram", "trade_bars_1m"):
         plan = _plan(getattr(jobs, name)(spark, tables))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Landed rows -> monthly summary: the fetch-day aggregate, deduplication on (ticker, date) and
-    # one exchange on ticker that serves both the return window and the monthly aggregation.
+    # Landed rows -> monthly summary. No shuffle is keyed by ticker alone on bar rows: the fetch-day
+    # aggregate, deduplication per (ticker, date), numbering per (ticker, month), windows per
+    # (ticker, block) and the monthly aggregation per (ticker, year_month).
     physical = _plan(jobs.monthly_summary(spark, tables))
     assert "WindowGroupLimit" in physical
-    assert physical.count("Exchange hashpartitioning") == 3
+    keys = [part.split(")")[0].rsplit(",", 1)[0] for part in physical.split("hashpartitioning(")[1:]]
+    ticker_only = [k for k in keys if "," not in k]
+    # The one shuffle on ticker alone carries the per-(ticker, month) counts, not bars.
+    assert len(ticker_only) == 1, keys
 
 
 def test_trade_scan_reads_only_needed_columns(spark, data_root):
