@@ -100,9 +100,14 @@ def prepare_bronze(df: DataFrame) -> DataFrame:
     return require_columns(resolve_time_column(normalize_columns(df)))
 
 
-def clean_prices(bronze: DataFrame) -> DataFrame:
-    """Bronze snapshots to clean bars without returns: deduplicate, then clean."""
-    return clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
+def clean_prices(bronze: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """Bronze snapshots to clean bars without returns: deduplicate, then clean.
+
+    With ``checkpoint`` the bars are written once to the session's checkpoint folder (reliable
+    storage, lineage cut), so the series steps that read them twice do not deduplicate twice.
+    """
+    bars = clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
+    return bars.checkpoint(eager=True) if checkpoint else bars
 
 
 def silver_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -117,12 +122,12 @@ def silver_prices(bronze: DataFrame) -> DataFrame:
     Output columns are the silver columns in their declared order, followed by any extra columns
     the input carried (bronze bookkeeping columns are dropped). One row per ``(ticker, date)``.
     """
-    return silver_columns(add_daily_return(clean_prices(bronze)))
+    return silver_columns(add_daily_return(clean_prices(bronze, checkpoint=True)))
 
 
 def enriched_prices(bronze: DataFrame, windows: tuple[int, ...] = MA_WINDOWS) -> DataFrame:
     """Bronze snapshots straight to silver bars with moving averages, in one pass over each series."""
-    enriched = returns_and_moving_averages(clean_prices(bronze), windows)
+    enriched = returns_and_moving_averages(clean_prices(bronze, checkpoint=True), windows)
     return silver_columns(enriched, tuple(f"ma_{n}" for n in windows))
 
 

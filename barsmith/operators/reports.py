@@ -1,9 +1,9 @@
 """Reports and chart datasets over the gold tables.
 
-Each function returns a DataFrame; nothing is drawn or printed. Month lists are the only values
-that reach the driver: at most ``n`` short strings, collected to build explicit pivot columns.
-Matrices are produced in long form (one row per cell), which scales to any number of tickers;
-:func:`wide` pivots a long matrix when a chart wants columns.
+Each function returns a DataFrame; nothing is drawn or printed and nothing passes through the
+driver. Matrices are produced in long form (one row per cell), which scales to any number of
+tickers; :func:`wide` pivots a long matrix when a chart wants columns (its column headers are the
+only values it brings to the driver).
 """
 
 from __future__ import annotations
@@ -51,11 +51,6 @@ def last_n_months(monthly: DataFrame, n: int = 12) -> DataFrame:
     return months.orderBy(F.col("year_month").desc()).limit(n)
 
 
-def month_list(monthly: DataFrame, n: int) -> list[str]:
-    """:func:`last_n_months` as a sorted Python list (at most ``n`` values reach the driver)."""
-    return sorted(r["year_month"] for r in last_n_months(monthly, n).collect())
-
-
 def recent_months(monthly: DataFrame, n: int = 6) -> DataFrame:
     """Monthly rows whose ``year_month`` is among the ``n`` latest months present.
 
@@ -70,9 +65,14 @@ def distinct_tickers(bars: DataFrame) -> DataFrame:
     return bars.select("ticker").distinct().orderBy("ticker")
 
 
-def price_trend(enriched: DataFrame) -> DataFrame:
-    """Each ticker's close and 30-bar moving average over time, by ticker then date."""
-    return enriched.select("ticker", "date", "close", "ma_30").orderBy("ticker", "date")
+def price_trend(enriched: DataFrame, ordered: bool = False) -> DataFrame:
+    """Each ticker's close and 30-bar moving average over time.
+
+    With ``ordered`` the rows come sorted by ticker, then date, as a chart draws them; that is a
+    global sort, so it is off by default and left to whoever displays a slice of the data.
+    """
+    trend = enriched.select("ticker", "date", "close", "ma_30")
+    return trend.orderBy("ticker", "date") if ordered else trend
 
 
 def non_null_returns(bars: DataFrame) -> DataFrame:
@@ -80,17 +80,35 @@ def non_null_returns(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
 
 
-def _cells(values: DataFrame, months: list[str], out: str) -> DataFrame:
-    """Long-form ticker-by-month matrix: for each ticker in ``values``, one row per month in ``months``.
+def _month_set(values: DataFrame, n: int) -> DataFrame:
+    """One row holding ``_months``: the ``n`` latest months present, ascending, as an array.
 
-    A ticker's values are gathered into a map of at most ``len(months)`` entries (a partial
-    aggregate, so no ticker collects more than that), then the month list is exploded; a month
-    without a value gives NULL. No join and no cross product are involved.
+    Taken from the same projected frame as the matrix values, so both branches share one
+    computation of their input (Spark reuses the identical shuffle).
     """
-    entry = F.when(F.col("year_month").isin(months), F.struct(F.col("year_month"), F.col("_v")))
-    per_ticker = values.groupBy("ticker").agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
-    month_values = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<string>")
-    cells = per_ticker.select("ticker", "_cells", F.explode(month_values).alias("year_month"))
+    months = last_n_months(values, n)
+    return months.agg(F.sort_array(F.collect_list("year_month")).alias("_months")).withColumn("_one", F.lit(1))
+
+
+def _cells(values: DataFrame, months: DataFrame, out: str, only_active: bool) -> DataFrame:
+    """Long-form ticker-by-month matrix: for each ticker, one row per month of ``months``.
+
+    ``months`` is the one-row frame of :func:`_month_set`; it is attached to every value row by a
+    broadcast join on a constant key (exactly one row is broadcast). A ticker's values in those
+    months are gathered into a map of at most ``n`` entries (a partial aggregate, so no ticker
+    collects more than that), then the month list is exploded; a month without a value gives NULL.
+    With ``only_active``, tickers without any value in those months are left out.
+    """
+    tagged = values.withColumn("_one", F.lit(1)).join(F.broadcast(months), "_one")
+    in_months = F.array_contains("_months", F.col("year_month"))
+    per_ticker = tagged.groupBy("ticker").agg(
+        F.map_from_entries(F.collect_list(F.when(in_months, F.struct(F.col("year_month"), F.col("_v"))))).alias("_cells"),
+        F.first("_months").alias("_months"),
+        F.max(in_months.cast("int")).alias("_active"),
+    )
+    if only_active:
+        per_ticker = per_ticker.where(F.col("_active") == 1)
+    cells = per_ticker.select("ticker", "_cells", F.explode("_months").alias("year_month"))
     return cells.select("ticker", "year_month", F.try_element_at("_cells", F.col("year_month")).alias(out))
 
 
@@ -100,9 +118,8 @@ def return_heatmap(monthly: DataFrame, n: int = 12) -> DataFrame:
     Every ticker of ``monthly`` has a row for each month, so a ticker inactive in those months
     keeps an all-NULL row in the pivoted chart. +Infinity stays +Infinity.
     """
-    months = month_list(monthly, n)
     values = monthly.select("ticker", "year_month", percent("monthly_return").alias("_v"))
-    return _cells(values, months, "return_pct")
+    return _cells(values, _month_set(values, n), "return_pct", only_active=False)
 
 
 def volume_pivot(monthly: DataFrame, n: int = 6) -> DataFrame:
@@ -110,10 +127,9 @@ def volume_pivot(monthly: DataFrame, n: int = 6) -> DataFrame:
 
     Only tickers with a row in those months appear; each of them gets every month.
     """
-    months = month_list(monthly, n)
-    recent = monthly.where(F.col("year_month").isin(months))
-    values = recent.select("ticker", "year_month", millions("avg_volume").alias("_v"))
-    return _cells(values, months, "avg_volume_m").select("year_month", "ticker", "avg_volume_m")
+    values = monthly.select("ticker", "year_month", millions("avg_volume").alias("_v"))
+    cells = _cells(values, _month_set(values, n), "avg_volume_m", only_active=True)
+    return cells.select("year_month", "ticker", "avg_volume_m")
 
 
 def wide(long: DataFrame, row: str, column: str, value: str) -> DataFrame:

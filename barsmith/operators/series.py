@@ -32,7 +32,9 @@ BLOCK_ROWS = 1_000_000
 def series_positions(df: DataFrame, order: str = "date") -> DataFrame:
     """Add ``_pos``: the 0-based position of each row in its ticker's series ordered by ``order``.
 
-    ``order`` must be unique within a ticker (silver bars are unique per ticker and time).
+    ``order`` must be unique within a ticker (silver bars are unique per ticker and time). The
+    input is read twice (rows and per-month counts); pass a stored table or a checkpointed frame
+    when it is expensive to compute.
     """
     month = (F.year(order) * F.lit(12) + F.month(order)).cast("int")
     rows = df.withColumn("_bucket", month)

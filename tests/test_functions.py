@@ -124,8 +124,9 @@ def test_plans_stay_in_the_jvm_and_reuse_partitioning(spark, data_root):
     # Landed rows -> monthly summary. No shuffle is keyed by ticker alone on bar rows: the fetch-day
     # aggregate, deduplication per (ticker, date), numbering per (ticker, month), windows per
     # (ticker, block) and the monthly aggregation per (ticker, year_month).
+    # Deduplication keeps one copy per bar in every task before its shuffle.
+    assert "WindowGroupLimit" in _plan(jobs.dedupe_snapshots(spark, tables))
     physical = _plan(jobs.monthly_summary(spark, tables))
-    assert "WindowGroupLimit" in physical
     keys = [part.split(")")[0].rsplit(",", 1)[0] for part in physical.split("hashpartitioning(")[1:]]
     ticker_only = [k for k in keys if "," not in k]
     # The one shuffle on ticker alone carries the per-(ticker, month) counts, not bars.
