@@ -121,6 +121,25 @@ def returns_and_moving_averages(
     return trailing(df, cols, halo=max(1, max(windows) - 1), order=order, block_rows=block_rows)
 
 
+def sort_bars(df: DataFrame, display: bool = False, order: str = "date") -> DataFrame:
+    """Bars ordered by ticker, then time.
+
+    For storage, rows are only sorted inside each partition (no shuffle), which keeps Parquet row
+    groups tight for time filters. ``display`` asks for one global order, as a report prints it.
+    """
+    return df.orderBy("ticker", order) if display else df.sortWithinPartitions("ticker", order)
+
+
+def union_tickers(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-ticker (or per-source) frames of the same table by column name."""
+    if not frames:
+        raise ValueError("no frames to stack")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def lookback(df: DataFrame, period: str, as_of: _dt.datetime, column: str = "date") -> DataFrame:
     """Rows whose ``column`` lies in the look-back window of ``period`` ending at ``as_of``.
 

@@ -308,3 +308,18 @@ def trade_bars_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_bars_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample.trade_bars(_kept_trades(spark, tables_dir), "1d")
+
+
+def intraday_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday silver 5-minute bars rolled up into UTC daily bars (to compare with daily fetches)."""
+    return resample.resample_bars(intraday_silver(spark, tables_dir), "1d")
+
+
+def trade_bars_5m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute OHLCV bars from trade prints, aligned to the UTC epoch (the intraday bar width)."""
+    return resample.trade_bars(_kept_trades(spark, tables_dir), "5m")
+
+
+def intraday_snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday bars whose close differs between snapshot days."""
+    return snapshots.snapshot_conflicts(intraday_bronze(spark, tables_dir))

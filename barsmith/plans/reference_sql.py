@@ -335,3 +335,17 @@ REFERENCE_SQL["streaming_bronze_ingest"] = INGEST_DAILY_BARS_SQL
 REFERENCE_SQL["streaming_silver_prices"] = SILVER_PRICES_SQL
 REFERENCE_SQL["streaming_monthly_summary"] = MONTHLY_SUMMARY_SQL
 REFERENCE_SQL["streaming_trade_bars_1m"] = STREAMING_TRADE_BARS_1M_SQL
+
+INTRADAY_DAILY_BARS_SQL = _intraday(_SILVER_FROM_BRONZE) + _resample("date_trunc('day', date)")
+TRADE_BARS_5M_SQL = _trade_bars(
+    "make_timestamp(CAST(floor(epoch_us(t) / 300000000) AS BIGINT) * 300000000)"
+)
+INTRADAY_SNAPSHOT_CONFLICTS_SQL = _intraday() + """
+SELECT ticker, date, count(DISTINCT snapshot_date) AS snapshots, min(close) AS min_close, max(close) AS max_close
+FROM bronze WHERE date IS NOT NULL AND NOT {m_close}
+GROUP BY ticker, date
+HAVING count(DISTINCT snapshot_date) >= 2 AND min(close) <> max(close)
+""".format(**_M)
+REFERENCE_SQL["intraday_daily_bars"] = INTRADAY_DAILY_BARS_SQL
+REFERENCE_SQL["trade_bars_5m"] = TRADE_BARS_5M_SQL
+REFERENCE_SQL["intraday_snapshot_conflicts"] = INTRADAY_SNAPSHOT_CONFLICTS_SQL
