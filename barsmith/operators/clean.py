@@ -14,6 +14,7 @@ from barsmith.functions.time import iso_text_to_ntz, utc_wall_clock
 from barsmith.functions.values import is_present
 from barsmith.operators.series import MA_WINDOWS, add_daily_return, returns_and_moving_averages
 from barsmith.operators.snapshots import dedupe_snapshots
+from barsmith.session import ensure_checkpoint_dir
 from barsmith.sources.schemas import SILVER_COLUMNS
 
 OHLCV = ["open", "high", "low", "close", "volume"]
@@ -107,7 +108,10 @@ def clean_prices(bronze: DataFrame, checkpoint: bool = False) -> DataFrame:
     storage, lineage cut), so the series steps that read them twice do not deduplicate twice.
     """
     bars = clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
-    return bars.checkpoint(eager=True) if checkpoint else bars
+    if not checkpoint:
+        return bars
+    ensure_checkpoint_dir(bars.sparkSession)
+    return bars.checkpoint(eager=True)
 
 
 def silver_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -48,20 +48,31 @@ def get_session(master: str | None = None, app_name: str = "barsmith", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session started without one (a laptop, a test) gets a fresh temporary folder, which is
-    then set as the checkpoint folder so that ``DataFrame.checkpoint`` works as well.
+    A local-mode session started without one (a laptop, a test) gets a fresh temporary folder,
+    which is then set as the checkpoint folder so that ``DataFrame.checkpoint`` works as well. On
+    a cluster a machine-local folder would not survive a lost executor, so the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (HDFS, object store)")
     local = tempfile.mkdtemp(prefix="barsmith-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has somewhere reliable to write (see :func:`checkpoint_root`)."""
+    checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job.
 

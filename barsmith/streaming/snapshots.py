@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators.clean import silver_prices
 from barsmith.operators.monthly import monthly_summary
 from barsmith.operators.snapshots import bronze_rows, keep_tickers, latest_fetch_per_day
+from barsmith.session import ensure_checkpoint_dir
 from barsmith.sources import layers as store
 from barsmith.sources import schemas
 
@@ -37,6 +38,7 @@ def land_batch(
     spark: SparkSession, batch: DataFrame, bronze_path: str, time_column: str = "Date", tickers: DataFrame | None = None
 ) -> DataFrame:
     """Merge one micro-batch of fetch rows into bronze; returns the touched ``(ticker, snapshot_date)`` keys."""
+    ensure_checkpoint_dir(spark)
     rows = bronze_rows(batch, time_column)
     if tickers is not None:
         rows = keep_tickers(rows, tickers)

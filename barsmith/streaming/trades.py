@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.time import MICROS_PER_HOUR, ntz_to_micros, period_start, utc_wall_clock
 from barsmith.operators.resample import trade_bars
 from barsmith.operators.trades import TRADE_COLUMNS, dedupe_trades
+from barsmith.session import ensure_checkpoint_dir
 from barsmith.sources import layers as store
 from barsmith.sources.schemas import TRADE_BAR_COLUMNS
 
@@ -84,6 +85,7 @@ class TradeBars:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        ensure_checkpoint_dir(spark)
         earlier = self._read(self.progress_path, PROGRESS).where(F.col("batch") < batch_id)
         newest = earlier.agg(F.max("newest")).first()[0]
         lateness_us = int(self.lateness.total_seconds() * 1_000_000)
