@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import iso_text_to_ntz, utc_wall_clock
 from barsmith.functions.values import is_present
-from barsmith.operators.series import MA_WINDOWS, add_daily_return, returns_and_moving_averages
+from barsmith.operators.series import MA_WINDOWS, add_daily_return, fits_one_task, returns_and_moving_averages
 from barsmith.operators.snapshots import dedupe_snapshots
 from barsmith.session import ensure_checkpoint_dir
 from barsmith.sources.schemas import SILVER_COLUMNS
@@ -104,11 +104,12 @@ def prepare_bronze(df: DataFrame) -> DataFrame:
 def clean_prices(bronze: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Bronze snapshots to clean bars without returns: deduplicate, then clean.
 
-    With ``checkpoint`` the bars are written once to the session's checkpoint folder (reliable
-    storage, lineage cut), so the series steps that read them twice do not deduplicate twice.
+    With ``checkpoint``, bars too large for the single-task series path are written once to the
+    session's checkpoint folder (reliable storage, lineage cut), so the blocked series evaluation,
+    which reads its input twice, does not deduplicate twice.
     """
     bars = clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
-    if not checkpoint:
+    if not checkpoint or fits_one_task(bars):
         return bars
     ensure_checkpoint_dir(bars.sparkSession)
     return bars.checkpoint(eager=True)

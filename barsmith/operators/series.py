@@ -12,6 +12,10 @@ holding a large share of all bars does not become one giant sort:
    ``(ticker, block)`` and only each bar's own copy is kept.
 
 The result is exactly that of a window over the whole ticker ordered by time.
+
+When the optimizer's size estimate for the whole input is below :data:`SINGLE_TASK_BYTES`, no
+ticker can be larger than that, so the plain window partitioned by ticker (one shuffle, one
+sort) is used instead; the estimate is the same statistic Spark uses to decide broadcasts.
 """
 
 from __future__ import annotations
@@ -27,6 +31,18 @@ from barsmith.functions.values import is_finite, simple_return
 
 MA_WINDOWS = (7, 30, 90)
 BLOCK_ROWS = 1_000_000
+# Inputs estimated below this size may gather a ticker's series in one task.
+SINGLE_TASK_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper-bound style estimate for file scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the whole of ``df`` is estimated small enough for any one ticker to sit in one task."""
+    return estimated_bytes(df) <= (SINGLE_TASK_BYTES if limit is None else limit)
 
 
 def series_positions(df: DataFrame, order: str = "date") -> DataFrame:
@@ -60,10 +76,13 @@ def trailing(
 
     ``columns`` maps a new column name to a function of the window specification (partitioned by
     ticker block, ordered by series position); frames must not reach further back than ``halo``
-    rows or forward at all.
+    rows or forward at all. An explicit ``block_rows`` always uses the blocked evaluation.
     """
     if halo < 0 or block_rows <= halo:
         raise ValueError(f"need 0 <= halo < block_rows, got halo={halo}, block_rows={block_rows}")
+    if block_rows == BLOCK_ROWS and fits_one_task(df):
+        w = Window.partitionBy("ticker").orderBy(order)
+        return df.withColumns({name: fn(w) for name, fn in columns.items()})
     placed = series_positions(df, order)
     block = F.floor(F.col("_pos") / F.lit(block_rows)).cast("long")
     offset = F.col("_pos") - block * F.lit(block_rows)
