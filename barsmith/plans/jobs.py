@@ -163,8 +163,8 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _seeded_layers(spark, tables_dir, "gold-refresh")
     fetches = landed.read_daily_fetches(spark, tables_dir)
     wl = _watchlist(spark, tables_dir)
-    medallion.run_refresh(spark, layers, fetches, wl, stages=("ingest", "silver", "gold"))
-    return medallion.gold_counts(spark, layers)
+    counts = medallion.run_refresh(spark, layers, fetches, wl, stages=("ingest", "silver", "gold"))
+    return counts.where(counts["table_name"].isin(*medallion.GOLD_NAMES))
 
 
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

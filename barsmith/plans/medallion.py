@@ -22,6 +22,7 @@ from barsmith.operators.snapshots import bronze_columns, land_fetches
 from barsmith.operators.watchlist import missing_tickers, watchlist_tickers
 from barsmith.sources import layers as store
 from barsmith.sources.layers import Layers
+from barsmith.sources.schemas import TABLE_COUNTS
 
 log = logging.getLogger(__name__)
 
@@ -107,30 +108,40 @@ def run_refresh(
     """Run the requested stages in the fixed order and return every stored table's row count.
 
     Each stage's duration and row counts are logged. The returned frame has one row per stored
-    table: ``bronze``, ``silver`` and the three gold tables.
+    table (``bronze``, ``silver`` and the three gold tables), built from the counts taken for the
+    log; tables no requested stage touched are counted as stored.
     """
     requested = set(stages)
     unknown = requested - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
+    counts: dict[str, int] = {}
     for stage in STAGES:
         if stage not in requested:
             continue
         started = time.monotonic()
         if stage == "ingest":
             ingest_stage(spark, fetches, watchlist, layers.bronze)
-            counts = {"bronze": store.read_bronze(spark, layers.bronze).count()}
+            found = {"bronze": store.read_bronze(spark, layers.bronze).count()}
         elif stage == "silver":
-            counts = {"silver": silver_stage(spark, layers, watchlist).count()}
+            found = {"silver": silver_stage(spark, layers, watchlist).count()}
         elif stage == "gold":
             gold_stage(spark, layers, watchlist)
-            counts = {r["table_name"]: r["row_count"] for r in gold_counts(spark, layers).collect()}
+            found = _collect_counts(gold_counts(spark, layers))
         else:
-            counts = {r["table_name"]: r["row_count"] for r in publish_stage(spark, layers).collect()}
-        log.info("stage %s done in %.1f s; rows: %s", stage, time.monotonic() - started, counts)
-    tables = {
-        "bronze": store.read_bronze(spark, layers.bronze),
-        "silver": store.read_silver(spark, layers.silver),
-        **{n: store.read_gold(spark, layers, n) for n in GOLD_NAMES},
+            found = _collect_counts(publish_stage(spark, layers))
+        counts.update(found)
+        log.info("stage %s done in %.1f s; rows: %s", stage, time.monotonic() - started, found)
+    stored = {
+        "bronze": lambda: store.read_bronze(spark, layers.bronze),
+        "silver": lambda: store.read_silver(spark, layers.silver),
+        **{n: (lambda n=n: store.read_gold(spark, layers, n)) for n in GOLD_NAMES},
     }
-    return table_row_counts(spark, tables)
+    for name, read in stored.items():
+        if name not in counts:
+            counts[name] = read().count()
+    return spark.createDataFrame([(name, int(counts[name])) for name in stored], TABLE_COUNTS)
+
+
+def _collect_counts(df: DataFrame) -> dict[str, int]:
+    return {r["table_name"]: r["row_count"] for r in df.collect()}
