@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written independently in DuckDB's dialect.
+"""Independent DuckDB statements of what the jobs return.
 
 Each constant states in plain SQL what one job in :mod:`barsmith.plans.jobs` returns, over views
 named like the landed tables (``daily_fetches``, ``intraday_fetches``, ``trades``, ``watchlist``,
@@ -284,8 +284,8 @@ UNION ALL SELECT 'monthly_summary', CAST(count(*) AS BIGINT) FROM monthly
 UNION ALL SELECT 'top_performers', CAST(count(*) AS BIGINT) FROM top
 """
 
-# Job name -> reference SQL.
-REFERENCE_SQL = {
+# Job name -> DuckDB statement.
+DUCKDB_SQL = {
     "ingest_daily_bars": INGEST_DAILY_BARS_SQL,
     "ingest_intraday_bars": INGEST_INTRADAY_BARS_SQL,
     "silver_prices": SILVER_PRICES_SQL,
@@ -331,10 +331,10 @@ REFERENCE_SQL = {
 STREAMING_TRADE_BARS_1M_SQL = TRADE_BARS_1M_SQL.replace(
     "SELECT * FROM trades", "SELECT * FROM trades WHERE received_at <= ts + INTERVAL 24 HOUR"
 )
-REFERENCE_SQL["streaming_bronze_ingest"] = INGEST_DAILY_BARS_SQL
-REFERENCE_SQL["streaming_silver_prices"] = SILVER_PRICES_SQL
-REFERENCE_SQL["streaming_monthly_summary"] = MONTHLY_SUMMARY_SQL
-REFERENCE_SQL["streaming_trade_bars_1m"] = STREAMING_TRADE_BARS_1M_SQL
+DUCKDB_SQL["streaming_bronze_ingest"] = INGEST_DAILY_BARS_SQL
+DUCKDB_SQL["streaming_silver_prices"] = SILVER_PRICES_SQL
+DUCKDB_SQL["streaming_monthly_summary"] = MONTHLY_SUMMARY_SQL
+DUCKDB_SQL["streaming_trade_bars_1m"] = STREAMING_TRADE_BARS_1M_SQL
 
 INTRADAY_DAILY_BARS_SQL = _intraday(_SILVER_FROM_BRONZE) + _resample("date_trunc('day', date)")
 TRADE_BARS_5M_SQL = _trade_bars(
@@ -346,6 +346,6 @@ FROM bronze WHERE date IS NOT NULL AND NOT {m_close}
 GROUP BY ticker, date
 HAVING count(DISTINCT snapshot_date) >= 2 AND min(close) <> max(close)
 """.format(**_M)
-REFERENCE_SQL["intraday_daily_bars"] = INTRADAY_DAILY_BARS_SQL
-REFERENCE_SQL["trade_bars_5m"] = TRADE_BARS_5M_SQL
-REFERENCE_SQL["intraday_snapshot_conflicts"] = INTRADAY_SNAPSHOT_CONFLICTS_SQL
+DUCKDB_SQL["intraday_daily_bars"] = INTRADAY_DAILY_BARS_SQL
+DUCKDB_SQL["trade_bars_5m"] = TRADE_BARS_5M_SQL
+DUCKDB_SQL["intraday_snapshot_conflicts"] = INTRADAY_SNAPSHOT_CONFLICTS_SQL

@@ -11,11 +11,11 @@ import pytest
 from frames import diff_multisets, duckdb_views, rows_of
 
 from barsmith.plans import jobs
-from barsmith.plans.reference_sql import REFERENCE_SQL
+from barsmith.plans.duckdb_sql import DUCKDB_SQL
 from barsmith.streaming import jobs as streaming_jobs
 
 DATASETS = ["sf0.001", "odd"]
-STREAMING = {n for n in REFERENCE_SQL if n.startswith("streaming_")}
+STREAMING = {n for n in DUCKDB_SQL if n.startswith("streaming_")}
 
 
 def _job(name):
@@ -23,19 +23,19 @@ def _job(name):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_root, dataset, name):
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_job_matches_duckdb_sql(spark, data_root, dataset, name):
     tables = os.path.join(data_root, dataset)
-    want = rows_of(duckdb_views(tables).execute(REFERENCE_SQL[name]).df())
+    want = rows_of(duckdb_views(tables).execute(DUCKDB_SQL[name]).df())
     got = rows_of(_job(name)(spark, tables).toPandas())
     problem = diff_multisets(got, want)
     assert problem is None, f"{name} on {dataset}: {problem}"
 
 
 @pytest.mark.parametrize("name", ["silver_prices", "monthly_summary", "trade_bars_1m", "return_histogram"])
-def test_job_matches_reference_sql_sf001(spark, data_root, name):
+def test_job_matches_duckdb_sql_sf001(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.01")
-    want = rows_of(duckdb_views(tables).execute(REFERENCE_SQL[name]).df())
+    want = rows_of(duckdb_views(tables).execute(DUCKDB_SQL[name]).df())
     got = rows_of(_job(name)(spark, tables).toPandas())
     assert diff_multisets(got, want) is None
 
@@ -44,12 +44,12 @@ BLOCKED = ["silver_prices", "enriched_prices", "monthly_summary", "intraday_enri
 
 
 @pytest.mark.parametrize("name", BLOCKED)
-def test_blocked_series_path_matches_reference_sql(spark, data_root, monkeypatch, name):
+def test_blocked_series_path_matches_duckdb_sql(spark, data_root, monkeypatch, name):
     from barsmith.operators import series
 
     # Treat every input as too large for one task, so series windows run in position blocks.
     monkeypatch.setattr(series, "SINGLE_TASK_BYTES", 0)
     tables = os.path.join(data_root, "odd")
-    want = rows_of(duckdb_views(tables).execute(REFERENCE_SQL[name]).df())
+    want = rows_of(duckdb_views(tables).execute(DUCKDB_SQL[name]).df())
     got = rows_of(_job(name)(spark, tables).toPandas())
     assert diff_multisets(got, want) is None

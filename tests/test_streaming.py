@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from frames import diff_multisets, duckdb_views, rows_of
 
 from barsmith.plans import jobs
-from barsmith.plans.reference_sql import INGEST_DAILY_BARS_SQL, STREAMING_TRADE_BARS_1M_SQL
+from barsmith.plans.duckdb_sql import INGEST_DAILY_BARS_SQL, STREAMING_TRADE_BARS_1M_SQL
 from barsmith.sources import landed, schemas
 from barsmith.sources import layers as store
 from barsmith.sources.layers import Layers
