@@ -242,3 +242,45 @@ def test_blocked_windows_equal_whole_ticker_windows(spark, data_root):
     with pytest.raises(ValueError):
         series.moving_averages(silver, block_rows=50)
     silver.unpersist()
+
+
+def test_flatten_columns_round_trip(spark):
+    from barsmith.operators.provider import flatten_columns, run_clock_tags, stamp_lineage
+
+    # Made-up provider frame: two-level headers as one struct per field, time index last.
+    nested = spark.createDataFrame(
+        [((1.0, 9.0), (2.0, 8.0), 5, dt.datetime(2024, 1, 2))],
+        "Open STRUCT<AAA: DOUBLE, BBB: DOUBLE>, Close STRUCT<AAA: DOUBLE, BBB: DOUBLE>, Volume INT, Date TIMESTAMP_NTZ",
+    )
+    flat = flatten_columns(nested, "BBB")
+    assert flat.columns == ["Date", "Open", "Close", "Volume"]
+    assert tuple(flat.first()) == (dt.datetime(2024, 1, 2), 9.0, 8.0, 5)
+    with pytest.raises(ValueError):
+        flatten_columns(nested)
+    single = spark.createDataFrame([((3.0,), dt.datetime(2024, 1, 2))], "Close STRUCT<ZZZ: DOUBLE>, Date TIMESTAMP_NTZ")
+    assert flatten_columns(single).first()["Close"] == 3.0
+    run = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
+    assert run_clock_tags(run) == ("2024-05-06T07:08:09.123456", "20240506")
+    stamped = stamp_lineage(flat, "BBB", run).first()
+    assert (stamped["ticker"], stamped["ingested_at"]) == ("BBB", "2024-05-06T07:08:09.123456")
+
+
+def test_sql_over_published_tables_matches_dataframe_version(spark, data_root):
+    import os
+
+    from barsmith.plans import jobs
+
+    tables = os.path.join(data_root, "sf0.001")
+    got = jobs.sql_query(spark, tables).collect()
+    m = spark.table("monthly_summary")
+    t = spark.table("top_performers").select("ticker", "year_month", F.lit(True).alias("is_leader"))
+    want = (
+        m.where(F.col("trading_days") >= 15)
+        .join(t, ["ticker", "year_month"], "left")
+        .select("ticker", "year_month", "monthly_return", "avg_daily_return", "trading_days",
+                F.coalesce("is_leader", F.lit(False)).alias("is_leader"))
+        .collect()
+    )
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) > 0
+    few = jobs.sql_query(spark, tables, "SELECT count(*) AS n FROM top_performers WHERE year_month >= :m", {"m": "2024-01"})
+    assert few.first()["n"] == spark.table("top_performers").where("year_month >= '2024-01'").count()
