@@ -5,9 +5,13 @@ The feed arrives in ``received_at`` order. :class:`TradeBars` handles each micro
 
 - ``copies/hour=<h>/batch=<n>/``: the counted copy of every trade first seen in batch ``n``
   (valid or not, so that a redelivered copy of an invalid print is not counted either).
-- ``bars/batch=<n>/``: new versions of the bars that batch ``n`` touched, each recomputed from
-  all counted copies of its period. The current bars are the latest version per bar.
-- ``progress/batch=<n>/``: the newest trade time seen up to batch ``n``.
+- ``bars/day=<d>/batch=<n>/``: new versions of the bars that batch ``n`` touched, each recomputed
+  from all counted copies of its period. The current bars are the latest version per bar.
+- ``final/day=<d>/``: every few batches, days wholly before the watermark (no later trade can
+  reach them) are folded into one final version each, so reading the current bars only scans
+  version files of the days after the last fold.
+- ``progress/batch=<n>/``: the newest trade time seen up to batch ``n`` and the first day whose
+  bars are not folded yet.
 
 A trade whose ``received_at`` is more than ``lateness`` after its ``ts`` is left out. Since the
 feed arrives in order and a print never arrives before it executes, every counted trade is at
@@ -37,9 +41,13 @@ COPIES = (
 )
 BAR_VERSIONS = (
     "ticker STRING, date TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
-    "volume BIGINT, trades BIGINT, batch BIGINT"
+    "volume BIGINT, trades BIGINT, day DATE, batch BIGINT"
 )
-PROGRESS = "newest TIMESTAMP_NTZ, batch BIGINT"
+FINAL_BARS = (
+    "ticker STRING, date TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+    "volume BIGINT, trades BIGINT, day DATE"
+)
+PROGRESS = "newest TIMESTAMP_NTZ, open_from DATE, batch BIGINT"
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
@@ -56,12 +64,21 @@ def _hours_since_epoch(t: _dt.datetime) -> int:
 class TradeBars:
     """``foreachBatch`` handler that maintains OHLCV bars of width ``interval`` from trade prints."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str = "1m", lateness: _dt.timedelta = _dt.timedelta(hours=24)):
-        period_start(F.lit(None).cast("timestamp_ntz"), interval)  # validates the interval token
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        interval: str = "1m",
+        lateness: _dt.timedelta = _dt.timedelta(hours=24),
+        fold_every: int = 10,
+    ):
+        if interval not in ("1m", "2m", "5m", "15m", "30m", "60m", "90m", "1h", "1d"):
+            raise ValueError(f"trade bars need a width of at most one day, got {interval!r}")
         self.spark = spark
         self.root = root
         self.interval = interval
         self.lateness = lateness
+        self.fold_every = fold_every
 
     @property
     def copies_path(self) -> str:
@@ -71,6 +88,10 @@ class TradeBars:
     def bars_path(self) -> str:
         return f"{self.root}/bars"
 
+    @property
+    def final_path(self) -> str:
+        return f"{self.root}/final"
+
     @property
     def progress_path(self) -> str:
         return f"{self.root}/progress"
@@ -87,7 +108,7 @@ class TradeBars:
         spark = self.spark
         ensure_checkpoint_dir(spark)
         earlier = self._read(self.progress_path, PROGRESS).where(F.col("batch") < batch_id)
-        newest = earlier.agg(F.max("newest")).first()[0]
+        newest, open_from = earlier.agg(F.max("newest"), F.max("open_from")).first()
         lateness_us = int(self.lateness.total_seconds() * 1_000_000)
 
         prints = batch.select(*TRADE_COLUMNS).where(
@@ -123,17 +144,52 @@ class TradeBars:
                 .withColumn("period", period_start("date", self.interval))
                 .join(touched, ["ticker", "period"], "left_semi")
             )
-            bars = trade_bars(counted, self.interval).withColumn("batch", F.lit(batch_id).cast("long"))
-            self._overwrite(bars, self.bars_path, ["batch"])
+            bars = trade_bars(counted, self.interval).withColumns(
+                {"day": F.col("date").cast("date"), "batch": F.lit(batch_id).cast("long")}
+            )
+            self._overwrite(bars, self.bars_path, ["day", "batch"])
 
         batch_newest = new.agg(F.max("date")).first()[0]
         overall = max([t for t in (newest, batch_newest) if t is not None], default=None)
-        progress = spark.createDataFrame([(overall, batch_id)], PROGRESS)
+        if overall is not None and self.fold_every and batch_id % self.fold_every == self.fold_every - 1:
+            open_from = self._fold(batch_id, open_from, (overall - self.lateness).date())
+        progress = spark.createDataFrame([(overall, open_from, batch_id)], PROGRESS)
         self._overwrite(progress, self.progress_path, ["batch"])
 
-    def current_bars(self) -> DataFrame:
-        """The latest version of every bar: one row per ``(ticker, date)``."""
+    def _versions(self, batch_id: int | None, open_from: _dt.date | None) -> DataFrame:
         versions = self._read(self.bars_path, BAR_VERSIONS)
+        if batch_id is not None:
+            versions = versions.where(F.col("batch") <= batch_id)
+        if open_from is not None:
+            versions = versions.where(F.col("day") >= F.lit(open_from))
+        return versions
+
+    def _fold(self, batch_id: int, open_from: _dt.date | None, closed_before: _dt.date) -> _dt.date | None:
+        """Fold the days in ``[open_from, closed_before)`` into the final bars; returns the new open day.
+
+        No trade counted later can fall before the watermark's day, so those days are final.
+        Each day is written whole by dynamic overwrite, so repeating a fold gives the same files.
+        """
+        if open_from is not None and closed_before <= open_from:
+            return open_from
+        versions = self._versions(batch_id, open_from).where(F.col("day") < F.lit(closed_before))
+        w = Window.partitionBy("ticker", "date").orderBy(F.col("batch").desc())
+        latest = versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "batch")
+        self._overwrite(latest, self.final_path, ["day"])
+        return closed_before
+
+    def current_bars(self) -> DataFrame:
+        """The latest version of every bar: one row per ``(ticker, date)``.
+
+        Folded days come from the final bars; only the days after the last fold are read from
+        the version files (pruned by the ``day`` partition).
+        """
+        open_from = self._read(self.progress_path, PROGRESS).agg(F.max("open_from")).first()[0]
         w = Window.partitionBy("ticker", "date").orderBy(F.col("batch").desc())
+        versions = self._versions(None, open_from)
         latest = versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-        return latest.select(*TRADE_BAR_COLUMNS)
+        recent = latest.select(*TRADE_BAR_COLUMNS)
+        if open_from is None:
+            return recent
+        final = self._read(self.final_path, FINAL_BARS).where(F.col("day") < F.lit(open_from))
+        return final.select(*TRADE_BAR_COLUMNS).unionByName(recent)

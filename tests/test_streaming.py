@@ -103,8 +103,10 @@ def test_streaming_trade_bars_match_batch_over_kept_trades(spark, data_root, scr
     for n, start in enumerate(range(0, table.num_rows, step)):
         pq.write_table(table.slice(start, step), os.path.join(source, f"part-{n:05d}.parquet"))
     root = os.path.join(scratch_dir, "bars")
-    bars = TradeBars(spark, root, "1m")
+    # Fold final days every second batch so that folded and open days are both exercised.
+    bars = TradeBars(spark, root, "1m", fold_every=2)
     stream = stream_table(spark, source, schemas.TRADES, max_files_per_trigger=1, position=False)
     streaming.drain(stream, bars, os.path.join(root, "_checkpoint"))
     want = rows_of(duckdb_views(tables).execute(STREAMING_TRADE_BARS_1M_SQL).df())
     assert diff_multisets(_multiset(bars.current_bars()), want) is None
+    assert spark.read.parquet(os.path.join(root, "final")).count() > 0
