@@ -35,8 +35,8 @@ def bronze_rows(raw: DataFrame, time_column: str = "Date") -> DataFrame:
     cols = [date.alias("date")]
     cols += [F.col(src).alias(dst) for dst, src in _PROVIDER_PRICES.items()]
     cols += [F.col("ticker"), F.col("ingested_at"), snapshot_date().alias("snapshot_date")]
-    for extra in ("source_file", "source_row"):
-        cols.append(F.col(extra) if extra in raw.columns else F.lit(None).cast("string" if extra == "source_file" else "long").alias(extra))
+    for extra, kind in (("source_file", "string"), ("source_row", "long")):
+        cols.append(F.col(extra) if extra in raw.columns else F.lit(None).cast(kind).alias(extra))
     return raw.select(*cols)
 
 
