@@ -109,3 +109,14 @@ def test_full_refresh_is_repeatable(spark, scratch_dir):
     counts = dict(first)
     assert counts["bronze"] == 80 and counts["silver"] == 80 and counts["enriched_prices"] == 80
     assert counts["monthly_summary"] == 4 and counts["top_performers"] == 4
+
+
+def test_emptied_ticker_with_quote_in_symbol_is_cleared(spark, scratch_dir):
+    layers = Layers(scratch_dir)
+    odd = "X'Y.B"
+    store.restore_silver(spark, _silver_rows(spark, [(odd, "2023-01-02", 5.0), ("KEEP", "2023-01-02", 5.0)]), layers.silver)
+    watch = _watch(spark, [odd])
+    # Its only fetched bar has a negative volume, so cleaning leaves nothing.
+    fetches = _fetches(spark, [(odd, "2024-01-05T10:00:00", "2024-01-04", 1.0, 2.0, -1.0)])
+    medallion.run_refresh(spark, layers, fetches, watch, stages=("ingest", "silver"))
+    assert sorted(r["ticker"] for r in store.read_silver(spark, layers.silver).collect()) == ["KEEP"]
