@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import linked_groups
-from barsmith.llm.frames import buckets_for, by_bucket, stored, text_bytes, whole_rows
+from barsmith.llm.frames import buckets_for, by_bucket, mixed, stored, text_bytes, whole_rows
 
 MAX_EDITS = 2
 MIN_CHARS = 20  # shorter lines repeat by chance and are never removed
@@ -85,41 +85,53 @@ def segment_keys(line: str, limit: int) -> Iterator[tuple[int, bool]]:
                     yield key(length, part, line[at: at + end - start]), True
 
 
-_PACKED = "bucket int, keys binary, items binary, infos binary"
+def neighbour_parity(lines: list[str]) -> np.ndarray:
+    """64 bits of each line: whether its pairs of neighbouring characters, by hash, occur an odd number of times.
+
+    One edit changes at most four pairs, so lines within some edits differ in few bits.
+    """
+    chars = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    pairs = np.uint64(1) << (mixed(chars[:-1] << np.uint64(32) | chars[1:]) & np.uint64(63))
+    pairs[(chars[:-1] == 10) | (chars[1:] == 10)] = 0
+    sizes = np.array([len(line) + 1 for line in lines])
+    return np.bitwise_xor.reduceat(np.append(pairs, np.uint64(0)), np.cumsum(sizes) - sizes)
+
+
+_PACKED = "bucket int, keys binary, items binary, infos binary, parities binary"
 
 
 def _line_keys(limit: int, least: int, buckets: int):
+    schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "items", "infos", "parities"))])
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = {line for text in text_bytes(batch.column("text")) for line in map(bytes.strip, text.split(b"\n")) if len(line) >= least}
-            found, items, infos = [], [], []
-            for line in lines:
-                text = line.decode()
-                if len(text) >= least:
-                    item = xxhash.xxh64_intdigest(line, _HASH_SEED)
-                    for key, looked_up in segment_keys(text, limit):
-                        found.append(key)
-                        items.append(item)
-                        infos.append(2 * len(text) + looked_up)
-            found, items, infos = np.array(found, np.uint64), np.array(items, np.uint64), np.array(infos, np.uint32)
-            yield pa.RecordBatch.from_pylist(
-                [{"bucket": bucket, "keys": found[rows].tobytes(), "items": items[rows].tobytes(), "infos": infos[rows].tobytes()} for bucket, rows in by_bucket(found, buckets)],
-                pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("items", pa.binary()), ("infos", pa.binary())]))
+        for batch in (part.slice(at, 2000) for part in batches for at in range(0, len(part), 2000)):
+            distinct = {line for text in text_bytes(batch.column("text")) for line in map(bytes.strip, text.split(b"\n")) if len(line) >= least}
+            lines = [line for line in map(bytes.decode, distinct) if len(line) >= least]
+            if not lines:
+                continue
+            found = [[(key, 2 * len(line) + looked_up) for key, looked_up in segment_keys(line, limit)] for line in lines]
+            counts = [len(x) for x in found]
+            keys, infos = np.array([entry for line in found for entry in line], np.uint64).T
+            items = np.repeat(np.array([xxhash.xxh64_intdigest(line.encode(), _HASH_SEED) for line in lines], np.uint64), counts)
+            parities = np.repeat(neighbour_parity(lines), counts)
+            columns = {"keys": keys, "items": items, "infos": infos.astype(np.uint32), "parities": parities}
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket} | {name: column[rows].tobytes() for name, column in columns.items()} for bucket, rows in by_bucket(keys, buckets)], schema)
 
     return keys
 
 
 def _meeting(group: pa.Table) -> pa.Table:
     """Entries of one bucket whose key a line is filed under and another line has as well."""
-    keys, items, infos = (np.concatenate([np.frombuffer(x, kind) for x in group[name].to_pylist()]) for name, kind in (("keys", np.uint64), ("items", np.uint64), ("infos", np.uint32)))
+    kinds = {"keys": np.uint64, "items": np.uint64, "infos": np.uint32, "parities": np.uint64}
+    keys, items, infos, parities = (np.concatenate([np.frombuffer(x, kind) for x in group[name].to_pylist()]) for name, kind in kinds.items())
     order = np.lexsort((infos, items, keys))
-    keys, items, infos = keys[order], items[order], infos[order]
-    new_key = np.r_[True, keys[1:] != keys[:-1]]
-    new = new_key | np.r_[True, items[1:] != items[:-1]]  # one entry for each line and key: filed before looked up
-    keys, items, infos, run = keys[new], items[new], infos[new], np.cumsum(new_key[new]) - 1
-    filed = np.bincount(run, infos % 2 == 0)
-    kept = (np.bincount(run)[run] > 1) & (filed[run] > 0)
-    return pa.table({"key": keys[kept].astype(np.int64), "item": items[kept].astype(np.int64), "length": (infos[kept] // 2).astype(np.int32), "looked_up": infos[kept] % 2 == 1})
+    new_key = np.r_[True, np.diff(keys[order]) != 0]
+    new = new_key | np.r_[True, np.diff(items[order]) != 0]  # one entry for each line and key: filed before looked up
+    order, run = order[new], np.cumsum(new_key[new]) - 1
+    filed = np.bincount(run, infos[order] % 2 == 0)
+    kept = order[(np.bincount(run)[run] > 1) & (filed[run] > 0)]
+    return pa.table({"key": keys[kept].astype(np.int64), "item": items[kept].astype(np.int64), "length": (infos[kept] // 2).astype(np.int32),
+                     "looked_up": infos[kept] % 2 == 1, "parity": parities[kept].astype(np.int64)})
 
 
 def _sent(ids: DataFrame) -> DataFrame:
@@ -142,8 +154,8 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
     """Connected groups of lines at most ``max_edits`` apart, as ``item, root``; ``documents`` has ``doc_id, text``."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = documents.select("text").mapInArrow(_line_keys(max_edits, min_chars, buckets_for(size // 12, BUCKET_ENTRIES)), _PACKED)
-    met = stored(packed.groupBy("bucket").applyInArrow(_meeting, "key long, item long, length int, looked_up boolean"), "segments")
-    postings = met.select("key", "item", F.struct("looked_up", "length").alias("info"))
+    met = stored(packed.groupBy("bucket").applyInArrow(_meeting, "key long, item long, length int, looked_up boolean, parity long"), "segments")
+    postings = met.select("key", "item", F.struct("looked_up", "length", "parity").alias("info"))
     texts = stored(_split(documents).join(_sent(met.select("item").distinct()), "item", "left_semi").groupBy("item").agg(F.first("line").alias("line")), "lines")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +167,8 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
         return pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b").mapInArrow(compare, "a long, b long")
 
     def may_link(one: Column, other: Column) -> Column:
-        return ~(one["looked_up"] & other["looked_up"]) & (F.abs(one["length"] - other["length"]) <= max_edits)
+        close = (F.abs(one["length"] - other["length"]) <= max_edits) & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 4 * max_edits)
+        return ~(one["looked_up"] & other["looked_up"]) & close
 
     return linked_groups(postings, may_link, verify)
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import linked_groups
-from barsmith.llm.frames import buckets_for, by_bucket, stored, text_bytes
+from barsmith.llm.frames import buckets_for, by_bucket, mixed, stored, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
@@ -46,13 +46,6 @@ class WordHashes(dict):
         return value
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly over all bits."""
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(33))
-
-
 def shingles(text: bytes, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one shingle."""
     words = text.lower().split()
