@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import iso_text_to_ntz, utc_wall_clock
 from barsmith.functions.values import is_present
-from barsmith.operators.series import MA_WINDOWS, add_daily_return, fits_one_task, returns_and_moving_averages
+from barsmith.operators.series import MA_WINDOWS, add_daily_return, returns_and_moving_averages
 from barsmith.operators.snapshots import dedupe_snapshots
 from barsmith.session import ensure_checkpoint_dir
 from barsmith.sources.schemas import SILVER_COLUMNS
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 REQUIRED = ["ticker", "date", *OHLCV]
+# A time of day followed by an offset from UTC.
+_OFFSET = r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}(:?\d{2})?)$"
 # Bookkeeping columns of bronze that do not continue into silver.
 BRONZE_ONLY = {"snapshot_date", "source_file", "source_row"}
 
@@ -51,7 +53,10 @@ def resolve_time_column(df: DataFrame) -> DataFrame:
         if kind == "timestamp":
             return utc_wall_clock(name)
         if kind == "string":
-            return iso_text_to_ntz(name)
+            # Text with an offset names an instant; without one it is UTC wall-clock time already.
+            instant = F.when(F.col(name).rlike(_OFFSET), F.col(name)).cast("timestamp")
+            local = F.when(~F.col(name).rlike(_OFFSET), F.col(name))
+            return F.coalesce(utc_wall_clock(instant), iso_text_to_ntz(local))
         return F.col(name).cast("timestamp_ntz")
 
     if "date" in types and "datetime" in types:
@@ -104,12 +109,12 @@ def prepare_bronze(df: DataFrame) -> DataFrame:
 def clean_prices(bronze: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Bronze snapshots to clean bars without returns: deduplicate, then clean.
 
-    With ``checkpoint``, bars too large for the single-task series path are written once to the
-    session's checkpoint folder (reliable storage, lineage cut), so the blocked series evaluation,
-    which reads its input twice, does not deduplicate twice.
+    With ``checkpoint``, the bars are written once to the session's checkpoint folder (reliable
+    storage, lineage cut), so the series evaluation, which reads its input twice, does not
+    deduplicate twice.
     """
     bars = clean_bars(dedupe_snapshots(prepare_bronze(bronze)))
-    if not checkpoint or fits_one_task(bars):
+    if not checkpoint:
         return bars
     ensure_checkpoint_dir(bars.sparkSession)
     return bars.checkpoint(eager=True)

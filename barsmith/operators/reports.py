@@ -169,13 +169,9 @@ def return_histogram(bars: DataFrame, bins: int = 40) -> DataFrame:
     def edge(i):
         return F.when(i >= F.lit(bins), hi).otherwise(lo + i * step)
 
-    guess = F.least(F.floor((F.col("x") - lo) / (hi - lo) * F.lit(float(bins))).cast("int"), F.lit(bins - 1))
-    binned = ranged.withColumn("_b", guess).withColumn(
-        "_b",
-        F.when(F.col("x") < edge(F.col("_b")), F.col("_b") - 1)
-        .when((F.col("_b") < bins - 1) & (F.col("x") >= edge(F.col("_b") + 1)), F.col("_b") + 1)
-        .otherwise(F.col("_b")),
-    )
+    # The bin is the number of inner edges at or below the value, so it fits the edges exactly however narrow the range.
+    below = F.filter(F.sequence(F.lit(1), F.lit(bins - 1)), lambda i: edge(i) <= F.col("x")) if bins > 1 else F.array()
+    binned = ranged.withColumn("_b", F.size(below))
     counts = binned.groupBy("ticker", "_lo", "_hi", "_b").agg(F.count("*").alias("_n"))
     per_ticker = counts.groupBy("ticker", "_lo", "_hi").agg(
         F.map_from_entries(F.collect_list(F.struct("_b", "_n"))).alias("_counts")

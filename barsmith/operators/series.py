@@ -12,10 +12,6 @@ holding a large share of all bars does not become one giant sort:
    ``(ticker, block)`` and only each bar's own copy is kept.
 
 The result is exactly that of a window over the whole ticker ordered by time.
-
-When the optimizer's size estimate for the whole input is below :data:`SINGLE_TASK_BYTES`, no
-ticker can be larger than that, so the plain window partitioned by ticker (one shuffle, one
-sort) is used instead; the estimate is the same statistic Spark uses to decide broadcasts.
 """
 
 from __future__ import annotations
@@ -27,22 +23,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import lookback_bounds
-from barsmith.functions.values import is_finite, simple_return
+from barsmith.functions.values import is_present, simple_return
 
 MA_WINDOWS = (7, 30, 90)
 BLOCK_ROWS = 1_000_000
-# Inputs estimated below this size may gather a ticker's series in one task.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper-bound style estimate for file scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether the whole of ``df`` is estimated small enough for any one ticker to sit in one task."""
-    return estimated_bytes(df) <= (SINGLE_TASK_BYTES if limit is None else limit)
 
 
 def series_positions(df: DataFrame, order: str = "date") -> DataFrame:
@@ -52,7 +36,8 @@ def series_positions(df: DataFrame, order: str = "date") -> DataFrame:
     input is read twice (rows and per-month counts); pass a stored table or a checkpointed frame
     when it is expensive to compute.
     """
-    month = (F.year(order) * F.lit(12) + F.month(order)).cast("int")
+    # Bars without a time come first, as in any ascending order, in a month of their own.
+    month = F.coalesce((F.year(order) * F.lit(12) + F.month(order)).cast("int"), F.lit(-1))
     rows = df.withColumn("_bucket", month)
     ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("ticker", "_bucket").orderBy(order)))
     # Counts come from the ranked rows, which are already clustered by ticker and month, so they
@@ -76,13 +61,10 @@ def trailing(
 
     ``columns`` maps a new column name to a function of the window specification (partitioned by
     ticker block, ordered by series position); frames must not reach further back than ``halo``
-    rows or forward at all. An explicit ``block_rows`` always uses the blocked evaluation.
+    rows or forward at all.
     """
     if halo < 0 or block_rows <= halo:
         raise ValueError(f"need 0 <= halo < block_rows, got halo={halo}, block_rows={block_rows}")
-    if block_rows == BLOCK_ROWS and fits_one_task(df):
-        w = Window.partitionBy("ticker").orderBy(order)
-        return df.withColumns({name: fn(w) for name, fn in columns.items()})
     placed = series_positions(df, order)
     block = F.floor(F.col("_pos") / F.lit(block_rows)).cast("long")
     offset = F.col("_pos") - block * F.lit(block_rows)
@@ -104,7 +86,7 @@ def add_daily_return(df: DataFrame, order: str = "date", block_rows: int = BLOCK
 
 
 def _moving_average_columns(windows: tuple[int, ...]) -> dict[str, Callable[[WindowSpec], Column]]:
-    x = F.when(is_finite("close"), F.col("close"))
+    x = F.when(is_present("close"), F.col("close"))
     cols = {}
     for n in windows:
         if n < 1:
@@ -124,8 +106,8 @@ def moving_averages(
     """Add ``ma_<n>``: mean close of the current bar and the ``n - 1`` bars before it, per ticker.
 
     Windows count rows, not calendar days, across gaps and month ends. ``ma_n`` is NULL until the
-    ticker has ``n`` bars; a non-finite close counts as missing, so a window holding one is NULL
-    too. All means share one window specification and are evaluated in one Window operator.
+    ticker has ``n`` bars; a NULL or NaN close counts as missing, so a window holding one is NULL
+    too, while an infinite close gives an infinite mean. All means share one window specification and are evaluated in one Window operator.
     """
     cols = _moving_average_columns(windows)
     return trailing(df, cols, halo=max(windows) - 1, order=order, block_rows=block_rows)
@@ -167,9 +149,21 @@ def lookback(df: DataFrame, period: str, as_of: _dt.datetime, column: str = "dat
     (inclusive), ``max`` without a lower bound; the upper bound ``as_of`` is inclusive. Values are
     not recomputed, so apply this after returns and moving averages, never before.
     """
+    return df.where(_in_lookback(period, as_of, column))
+
+
+def _in_lookback(period: str, as_of: _dt.datetime, column: str) -> Column:
     lower, inclusive, upper = lookback_bounds(period, as_of)
     c = F.col(column)
-    cond = c <= upper
-    if lower is not None:
-        cond = cond & ((c >= lower) if inclusive else (c > lower))
-    return df.where(cond)
+    if lower is None:
+        return c <= upper
+    return (c <= upper) & ((c >= lower) if inclusive else (c > lower))
+
+
+def lookback_periods(df: DataFrame, periods: tuple[str, ...], as_of: _dt.datetime, column: str = "date") -> DataFrame:
+    """Each row once for every look-back window that holds it, named by ``period`` (see :func:`lookback`).
+
+    The series is read once, however many windows are asked for.
+    """
+    held = F.array_compact(F.array(*(F.when(_in_lookback(p, as_of, column), F.lit(p)) for p in periods)))
+    return df.select(F.explode(held).alias("period"), *df.columns)

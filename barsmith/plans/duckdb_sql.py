@@ -188,7 +188,7 @@ SELECT m.year_month, t.ticker, s.avg_volume / 1000000 AS avg_volume_m
 FROM months m CROSS JOIN tickers t
 LEFT JOIN monthly s ON s.ticker = t.ticker AND s.year_month = m.year_month
 """
-RETURN_HISTOGRAM_SQL = _daily(_SILVER_FROM_BRONZE) + """
+_HISTOGRAM = """
 , xs AS (SELECT ticker, daily_return * 100 AS x FROM silver
          WHERE NOT {m_daily_return} AND NOT isinf(daily_return * 100)),
   ranges AS (SELECT ticker,
@@ -204,6 +204,15 @@ SELECT e.ticker, e.bin, e.e_lo AS lo, e.e_hi AS hi,
           AND (xs.x < e.e_hi OR (e.bin = 39 AND xs.x <= e.e_hi))) AS n
 FROM edges e
 """.format(**_M)
+RETURN_HISTOGRAM_SQL = _daily(_SILVER_FROM_BRONZE) + _HISTOGRAM
+INTRADAY_RETURN_HISTOGRAM_SQL = _intraday(_SILVER_FROM_BRONZE) + _HISTOGRAM
+LOOKBACK_PERIODS_SQL = _daily(_SILVER_FROM_BRONZE) + f"""
+SELECT p.period, {_COLS_SILVER} FROM silver
+JOIN (VALUES ('1d', TIMESTAMP '2025-01-01'), ('5d', TIMESTAMP '2024-12-28'), ('1mo', TIMESTAMP '2024-12-02'),
+             ('3mo', TIMESTAMP '2024-10-02'), ('6mo', TIMESTAMP '2024-07-02'), ('2y', TIMESTAMP '2023-01-02'),
+             ('5y', TIMESTAMP '2020-01-02'), ('10y', TIMESTAMP '2015-01-02'), ('max', NULL)) AS p(period, start_at)
+  ON (p.start_at IS NULL OR silver.date > p.start_at) AND silver.date <= TIMESTAMP '2025-01-02'
+"""
 LOOKBACK_1Y_SQL = _daily(_SILVER_FROM_BRONZE) + f"""
 SELECT {_COLS_SILVER} FROM silver
 WHERE date > TIMESTAMP '2024-01-02 00:00:00' AND date <= TIMESTAMP '2025-01-02 00:00:00'
@@ -316,6 +325,8 @@ DUCKDB_SQL = {
     "intraday_monthly_summary": INTRADAY_MONTHLY_SUMMARY_SQL,
     "intraday_enriched_prices": INTRADAY_ENRICHED_PRICES_SQL,
     "intraday_top_performers": INTRADAY_TOP_PERFORMERS_SQL,
+    "lookback_periods": LOOKBACK_PERIODS_SQL,
+    "intraday_return_histogram": INTRADAY_RETURN_HISTOGRAM_SQL,
     "lookback_1y": LOOKBACK_1Y_SQL,
     "lookback_ytd": LOOKBACK_YTD_SQL,
     "trade_bars_1m": TRADE_BARS_1M_SQL,

@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import clean, monthly, reports, resample, series, snapshots, trades, watchlist
+from barsmith.operators import clean, monthly, reports, resample, seams, series, snapshots, trades, watchlist
 from barsmith.plans import medallion
 from barsmith.session import configure_session, table_path, work_dir
 from barsmith.sources import landed
@@ -23,6 +23,7 @@ from barsmith.sources.schemas import BRONZE_COLUMNS
 
 # As-of times of the look-back reports.
 LOOKBACK_1Y_AS_OF = _dt.datetime(2025, 1, 2)
+LOOKBACK_PERIODS = ("1d", "5d", "1mo", "3mo", "6mo", "2y", "5y", "10y", "max")
 LOOKBACK_YTD_AS_OF = _dt.datetime(2024, 11, 15, 12, 0, 0)
 
 
@@ -59,6 +60,13 @@ def daily_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.monthly_summary(daily_silver(spark, tables_dir))
 
 
+def stored_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily monthly summary, stored first: reports that read it more than once compute it once."""
+    layers = Layers(work_dir(_session(spark), "monthly"))
+    store.write_gold(daily_monthly(spark, tables_dir), layers.gold("monthly_summary"))
+    return store.read_gold(spark, layers, "monthly_summary")
+
+
 def daily_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.top_performers(daily_monthly(spark, tables_dir), n=3)
 
@@ -94,8 +102,10 @@ def ingest_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean daily silver bars of every ticker, oldest snapshot winning, with daily returns."""
-    return daily_silver(spark, tables_dir)
+    """Clean daily silver bars of every ticker, stored by ticker; returns the stored rows."""
+    layers = Layers(work_dir(_session(spark), "silver"))
+    store.restore_silver(spark, daily_silver(spark, tables_dir), layers.silver)
+    return store.read_silver(spark, layers.silver)
 
 
 def silver_intraday_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +228,7 @@ def last_n_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.recent_months(daily_monthly(spark, tables_dir), n=6)
+    return reports.recent_months(stored_monthly(spark, tables_dir), n=6)
 
 
 def non_null_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +244,7 @@ def latest_monthly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_month_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = daily_monthly(spark, tables_dir)
+    m = stored_monthly(spark, tables_dir)
     return reports.latest_month_leaders(monthly.top_performers(m, n=3), m)
 
 
@@ -243,7 +253,7 @@ def price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.return_heatmap(daily_monthly(spark, tables_dir), n=12)
+    return reports.return_heatmap(stored_monthly(spark, tables_dir), n=12)
 
 
 def return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +261,7 @@ def return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volume_pivot(daily_monthly(spark, tables_dir), n=6)
+    return reports.volume_pivot(stored_monthly(spark, tables_dir), n=6)
 
 
 def lookback_1y(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +274,16 @@ def lookback_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.lookback(daily_silver(spark, tables_dir), "ytd", LOOKBACK_YTD_AS_OF)
 
 
+def lookback_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver history in each look-back window a fetch can ask for, all ending 2025-01-02 00:00."""
+    return series.lookback_periods(daily_silver(spark, tables_dir), LOOKBACK_PERIODS, LOOKBACK_1Y_AS_OF)
+
+
+def snapshot_seam_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """False daily returns where neighbouring silver bars come from differently adjusted snapshots."""
+    return seams.snapshot_seam_returns(daily_silver(spark, tables_dir), daily_bronze(spark, tables_dir))
+
+
 # -- intraday -------------------------------------------------------------------------------
 
 
@@ -275,6 +295,11 @@ def intraday_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.monthly_summary(intraday_silver(spark, tables_dir))
 
 
+def intraday_return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker histogram of bar-to-bar intraday returns in percent."""
+    return reports.return_histogram(intraday_silver(spark, tables_dir), bins=40)
+
+
 def intraday_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.top_performers(intraday_monthly_summary(spark, tables_dir), n=3)
 

@@ -59,12 +59,12 @@ def ingest_stage(
 def silver_stage(spark: SparkSession, layers: Layers, watchlist: DataFrame) -> DataFrame:
     """Rebuild silver for the watchlist tickers that have bronze, from all their snapshots.
 
-    Bronze is read only for watchlist tickers (run-time partition pruning through the semi join);
+    Only the bronze partitions of watchlist tickers are read;
     each processed ticker's silver partition is replaced, also when it ends empty; silver of every
     other ticker is left untouched. Returns the whole stored silver layer.
     """
     tickers = watchlist_tickers(watchlist)
-    bronze = store.read_bronze(spark, layers.bronze).join(tickers, "ticker", "left_semi")
+    bronze = store.only_tickers(store.read_bronze(spark, layers.bronze), tickers)
     processed = bronze.select("ticker").distinct()
     store.write_silver(spark, silver_prices(bronze), layers.silver, processed)
     return store.read_silver(spark, layers.silver)

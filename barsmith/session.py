@@ -8,6 +8,7 @@ so that anything a user adds (``show``, ``date_format`` on instants, SQL literal
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -61,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (HDFS, object store)")
     local = tempfile.mkdtemp(prefix="barsmith-checkpoints-")
     sc.setCheckpointDir(local)

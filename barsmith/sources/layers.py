@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.sources import schemas
@@ -82,6 +83,15 @@ def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
+def only_tickers(stored: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Stored rows of ``tickers``, with the ticker names as literals so that only their partitions are read.
+
+    The list is brought to the driver, which lists one folder for each of these tickers anyway.
+    """
+    names = [row["ticker"] for row in tickers.select("ticker").distinct().collect() if row["ticker"] is not None]
+    return stored.where(F.col("ticker").isin(names))
+
+
 # -- bronze ---------------------------------------------------------------------------------
 
 
@@ -163,10 +173,10 @@ def write_silver(spark: SparkSession, silver: DataFrame, path: str, processed: D
 
 
 def read_silver(spark: SparkSession, path: str, tickers: DataFrame | None = None) -> DataFrame:
-    """Stored silver, optionally only for ``tickers`` (pruned to their partitions at run time)."""
+    """Stored silver, optionally only for ``tickers`` (reading their partitions alone)."""
     silver = _read(spark, path, schemas.SILVER)
     if tickers is not None:
-        silver = silver.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+        silver = only_tickers(silver, tickers)
     return silver.select(*schemas.SILVER_COLUMNS)
 
 

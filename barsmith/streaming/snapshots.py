@@ -23,6 +23,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators.clean import silver_prices
 from barsmith.operators.monthly import monthly_summary
@@ -43,7 +44,9 @@ def land_batch(
     if tickers is not None:
         rows = keep_tickers(rows, tickers)
     keys = rows.select("ticker", "snapshot_date").distinct().checkpoint(eager=True)
-    stored = store.read_bronze(spark, bronze_path).join(keys, ["ticker", "snapshot_date"], "left_semi")
+    days = [row[0] for row in keys.select("snapshot_date").distinct().collect()]
+    stored = store.only_tickers(store.read_bronze(spark, bronze_path), keys).where(F.col("snapshot_date").isin(days))
+    stored = stored.join(keys, ["ticker", "snapshot_date"], "left_semi")
     combined = stored.unionByName(rows.select(*[f.name for f in schemas.BRONZE.fields]))
     combined = combined.dropDuplicates(["ticker", "snapshot_date", "source_file", "source_row"])
     # The merged partitions are written back over the partitions they were read from, so the
@@ -55,7 +58,7 @@ def land_batch(
 
 def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, tickers: DataFrame) -> None:
     """Rebuild and upsert the silver of ``tickers`` from all of their stored snapshots."""
-    bronze = store.read_bronze(spark, bronze_path).join(tickers, "ticker", "left_semi")
+    bronze = store.only_tickers(store.read_bronze(spark, bronze_path), tickers)
     store.write_silver(spark, silver_prices(bronze), silver_path, tickers)
 
 

@@ -38,18 +38,3 @@ def test_job_matches_duckdb_sql_sf001(spark, data_root, name):
     want = rows_of(duckdb_views(tables).execute(DUCKDB_SQL[name]).df())
     got = rows_of(_job(name)(spark, tables).toPandas())
     assert diff_multisets(got, want) is None
-
-
-BLOCKED = ["silver_prices", "enriched_prices", "monthly_summary", "intraday_enriched_prices", "gold_refresh", "return_histogram"]
-
-
-@pytest.mark.parametrize("name", BLOCKED)
-def test_blocked_series_path_matches_duckdb_sql(spark, data_root, monkeypatch, name):
-    from barsmith.operators import series
-
-    # Treat every input as too large for one task, so series windows run in position blocks.
-    monkeypatch.setattr(series, "SINGLE_TASK_BYTES", 0)
-    tables = os.path.join(data_root, "odd")
-    want = rows_of(duckdb_views(tables).execute(DUCKDB_SQL[name]).df())
-    got = rows_of(_job(name)(spark, tables).toPandas())
-    assert diff_multisets(got, want) is None

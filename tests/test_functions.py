@@ -116,9 +116,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_plans_stay_in_the_jvm_and_reuse_partitioning(spark, data_root, monkeypatch):
-    from barsmith.operators import series
-
+def test_plans_stay_in_the_jvm_and_reuse_partitioning(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     for name in ("silver_prices", "enriched_prices", "monthly_summary", "return_histogram", "trade_bars_1m"):
         plan = _plan(getattr(jobs, name)(spark, tables))
@@ -130,15 +128,10 @@ def test_plans_stay_in_the_jvm_and_reuse_partitioning(spark, data_root, monkeypa
         physical = _plan(df)
         return [part.split(")")[0].rsplit(",", 1)[0] for part in physical.split("hashpartitioning(")[1:]]
 
-    # A small input takes the single-task series path: one shuffle on ticker serves the return
-    # window and the monthly aggregation reuses it.
-    small = keys(jobs.monthly_summary(spark, tables))
-    assert len([k for k in small if "," not in k]) == 1, small
-    # A large input never shuffles bars on ticker alone: the fetch-day aggregate, deduplication
-    # per (ticker, date), numbering per (ticker, month), windows per (ticker, block) and the
-    # monthly aggregation per (ticker, year_month); the one ticker-only shuffle carries the
+    # Bars are never shuffled on ticker alone: the fetch-day aggregate, deduplication per
+    # (ticker, date), numbering per (ticker, month), windows per (ticker, block) and the monthly
+    # aggregation per (ticker, year_month); the one ticker-only shuffle carries the
     # per-(ticker, month) counts.
-    monkeypatch.setattr(series, "SINGLE_TASK_BYTES", 0)
     large = keys(jobs.monthly_summary(spark, tables))
     assert len([k for k in large if "," not in k]) == 1, large
     assert any("_block" in k for k in large) and any("_bucket" in k for k in large), large
