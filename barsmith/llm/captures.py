@@ -9,6 +9,7 @@ histories of all URLs in order.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -41,6 +42,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None,
     timestamp column; without it the page id counts as seconds of a crawl.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    mean = pages.agg(F.avg(F.octet_length(payload) + 600)).first()[0] or 600
+    per_archive = max(1, int(archive_bytes / mean))
     time = F.col(captured_at) if captured_at else F.timestamp_seconds(F.coalesce("page_id", F.lit(0)))
     pages = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), payload.alias("payload"), F.octet_length(payload).cast("long").alias("size"),
                          F.sha2(payload.cast("binary"), 256).alias("digest"), F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"))
@@ -62,10 +65,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None,
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("body")),
     ]
-    total = pages.agg(F.sum(F.col("size") + 600)).first()[0] or 0
-    records = pages.withColumn("body", body).select("page_id", F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), "body").alias("value"))
-    archives = buckets_for(total, archive_bytes)
-    records.repartition(archives, F.xxhash64("page_id", "value")).select("value").write.option("lineSep", _END).text(path)
+    records = pages.withColumn("body", body).select(F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), "body").alias("value"))
+    records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", per_archive).text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -84,7 +85,11 @@ def _page(urn: str | None) -> int | None:
 
 
 def read_records(archive: str, content: bytes) -> Iterator[tuple]:
-    """Index entries of all records in one archive; a record whose payload does not fit its digest fails."""
+    """Index entries of all records in one compressed archive, with places in its plain content.
+
+    A record whose payload does not fit its digest fails.
+    """
+    content = gzip.decompress(content)
     place, end = 0, _END.encode()
     while place < len(content):
         head_end = content.index(end, place) + len(end)
