@@ -140,7 +140,7 @@ def _sent(ids: DataFrame) -> DataFrame:
 
 
 def _line(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"^[\t\x0B\f\r ]+|[\t\x0B\f\r ]+$", ""))
+    return F.btrim(text, F.lit("\t\x0b\f\r "))
 
 
 def _split(documents: DataFrame) -> DataFrame:
