@@ -12,6 +12,8 @@ others is a copy rather than a page with common lines; it is left whole for docu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,23 +68,31 @@ def segments(length: int, parts: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def segment_keys(line: str, limit: int) -> Iterator[tuple[int, bool]]:
-    """Keys a line is filed under, and those it looks up, each with whether it is looked up."""
-
-    def key(length: int, part: int, text: str) -> int:
-        return xxhash.xxh64_intdigest(text.encode(), length * (limit + 1) + part)
-
-    for part, (start, end) in enumerate(segments(len(line), limit + 1)):
-        yield key(len(line), part, line[start:end]), False
-    for length in range(max(1, len(line) - limit), len(line) + 1):
-        longer = len(line) - length
-        for part, (start, end) in enumerate(segments(length, limit + 1)):
+@lru_cache(maxsize=10_000)
+def substrings(length: int, limit: int) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """Start, end and hash seed of the parts by which lines of one length are found, and which are only looked up."""
+    cuts, looked_up = [], []
+    for part, (start, end) in enumerate(segments(length, limit + 1)):
+        cuts.append((start, end, length * (limit + 1) + part))
+        looked_up.append(False)
+    for shorter in range(max(1, length - limit), length + 1):
+        longer = length - shorter
+        for part, (start, end) in enumerate(segments(shorter, limit + 1)):
             # At most `part` edits lie before the segment and at most `limit - part` after it.
             low = max(0, start - part, start + longer - (limit - part))
-            high = min(len(line) - (end - start), start + part, start + longer + limit - part)
+            high = min(length - (end - start), start + part, start + longer + limit - part)
             for at in range(low, high + 1):
-                if length < len(line) or at != start:
-                    yield key(length, part, line[at: at + end - start]), True
+                if shorter < length or at != start:
+                    cuts.append((at, at + end - start, shorter * (limit + 1) + part))
+                    looked_up.append(True)
+    return cuts, np.array(looked_up)
+
+
+def segment_keys(line: str, limit: int) -> tuple[list[int], np.ndarray]:
+    """Keys a line is filed under or looks up, and which of them are only looked up."""
+    cuts, looked_up = substrings(len(line), limit)
+    chars = line.encode("utf-32-le")  # four bytes a character
+    return [xxhash.xxh64_intdigest(chars[4 * start: 4 * end], seed) for start, end, seed in cuts], looked_up
 
 
 def neighbour_parity(lines: list[str]) -> np.ndarray:
@@ -109,9 +119,10 @@ def _line_keys(limit: int, least: int, buckets: int):
             lines = [line for line in map(bytes.decode, distinct) if len(line) >= least]
             if not lines:
                 continue
-            found = [[(key, 2 * len(line) + looked_up) for key, looked_up in segment_keys(line, limit)] for line in lines]
+            found, looked_up = zip(*(segment_keys(line, limit) for line in lines))
             counts = [len(x) for x in found]
-            keys, infos = np.array([entry for line in found for entry in line], np.uint64).T
+            keys = np.fromiter(chain.from_iterable(found), np.uint64, sum(counts))
+            infos = 2 * np.repeat([len(line) for line in lines], counts) + np.concatenate(looked_up)
             items = np.repeat(np.array([xxhash.xxh64_intdigest(line.encode(), _HASH_SEED) for line in lines], np.uint64), counts)
             parities = np.repeat(neighbour_parity(lines), counts)
             columns = {"keys": keys, "items": items, "infos": infos.astype(np.uint32), "parities": parities}
