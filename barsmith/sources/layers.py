@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -95,16 +101,22 @@ def only_tickers(stored: DataFrame, tickers: DataFrame) -> DataFrame:
 # -- bronze ---------------------------------------------------------------------------------
 
 
-def write_bronze(bronze: DataFrame, path: str) -> None:
+def write_bronze(bronze: DataFrame, path: str, batch: int | None = None) -> None:
     """Write landed snapshots, replacing only the ``(snapshot_date, ticker)`` partitions present.
 
     A second fetch of a ticker on the same UTC day therefore replaces that day's snapshot, and
     other days and tickers stay untouched. Rows are clustered by the partition columns first, so
     each partition folder is written by one task: one file per ticker and day, not one per task.
     A partition holds one fetch, so no task gets more than one fetch's rows per folder.
+
+    With a ``batch`` number, each partition has a folder for every batch, and only folders of the
+    same number are replaced.
     """
-    cols = [f.name for f in schemas.BRONZE.fields]
-    _dynamic_overwrite(bronze.select(*cols).repartition(*schemas.BRONZE_PARTITIONS), path, schemas.BRONZE_PARTITIONS)
+    rows = bronze.select(*[f.name for f in schemas.BRONZE.fields]).repartition(*schemas.BRONZE_PARTITIONS)
+    if batch is None:
+        _dynamic_overwrite(rows, path, schemas.BRONZE_PARTITIONS)
+    else:
+        _dynamic_overwrite(rows.withColumn("batch", F.lit(batch)), path, [*schemas.BRONZE_PARTITIONS, "batch"])
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

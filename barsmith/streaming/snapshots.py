@@ -2,19 +2,20 @@
 
 Each micro-batch of fetch rows is handled by :class:`SnapshotRefresh` through ``foreachBatch``:
 
-1. **Land**: the batch's rows are merged into bronze per ``(ticker, snapshot_date)``: the stored
-   partition and the new rows are combined, repeated deliveries of the same landed row (the same
-   ``source_file``/``source_row``) collapse to one, and only the latest fetch of the day is kept.
-   A fetch whose rows arrive over several batches lands together; a late fetch with an earlier
-   ``ingested_at`` never replaces a later one.
+1. **Land**: the batch's rows are added to bronze in folders of their own, named after the batch,
+   so rows of earlier batches are never rewritten and a stop during the write loses nothing.
+   Readers keep the latest fetch per ticker and day (:func:`read_landed`). A fetch whose rows
+   arrive over several batches lands together; a late fetch with an earlier ``ingested_at`` never
+   replaces a later one.
 2. **Silver** (optional): silver of every ticker touched by the batch is rebuilt from all of its
    snapshots and upserted by replacing that ticker's partition. A late, older snapshot therefore
    displaces rows newer snapshots supplied, and returns are recomputed.
 3. **Monthly** (optional): the monthly summary of the same tickers is rebuilt from their silver
    and upserted the same way; months that lose all bars disappear.
 
-Every step rewrites whole partitions derived from stored state plus the batch, so replaying a
-batch after a failure (the checkpoint replays the last uncommitted one) gives the same tables.
+Replaying a batch after a failure (the checkpoint replays the last uncommitted one) rewrites that
+batch's own bronze folders and whole partitions derived from bronze, which gives the same tables.
+Batches are numbered by the streaming checkpoint, so bronze and its checkpoint belong together.
 When the stream is drained, the tables equal the batch jobs over all rows that arrived.
 """
 
@@ -23,7 +24,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.operators.clean import silver_prices
 from barsmith.operators.monthly import monthly_summary
@@ -36,30 +36,26 @@ log = logging.getLogger(__name__)
 
 
 def land_batch(
-    spark: SparkSession, batch: DataFrame, bronze_path: str, time_column: str = "Date", tickers: DataFrame | None = None
+    spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path: str, time_column: str = "Date", tickers: DataFrame | None = None
 ) -> DataFrame:
-    """Merge one micro-batch of fetch rows into bronze; returns the touched ``(ticker, snapshot_date)`` keys."""
+    """Add one micro-batch of fetch rows to bronze; returns the tickers it touched."""
     ensure_checkpoint_dir(spark)
     rows = bronze_rows(batch, time_column)
     if tickers is not None:
         rows = keep_tickers(rows, tickers)
-    keys = rows.select("ticker", "snapshot_date").distinct().checkpoint(eager=True)
-    days = [row[0] for row in keys.select("snapshot_date").distinct().collect()]
-    stored = store.only_tickers(store.read_bronze(spark, bronze_path), keys).where(F.col("snapshot_date").isin(days))
-    stored = stored.join(keys, ["ticker", "snapshot_date"], "left_semi")
-    combined = stored.unionByName(rows.select(*[f.name for f in schemas.BRONZE.fields]))
-    combined = combined.dropDuplicates(["ticker", "snapshot_date", "source_file", "source_row"])
-    # The merged partitions are written back over the partitions they were read from, so the
-    # result is materialised in the checkpoint folder first.
-    merged = latest_fetch_per_day(combined).checkpoint(eager=True)
-    store.write_bronze(merged, bronze_path)
-    return keys
+    store.write_bronze(rows, bronze_path, batch_id)
+    return rows.select("ticker").distinct().checkpoint(eager=True)
+
+
+def read_landed(spark: SparkSession, bronze_path: str, tickers: DataFrame | None = None) -> DataFrame:
+    """Continuously landed bronze: the latest fetch per ticker and day over all batches."""
+    bronze = store.read_bronze(spark, bronze_path).select(*[f.name for f in schemas.BRONZE.fields])
+    return latest_fetch_per_day(bronze if tickers is None else store.only_tickers(bronze, tickers))
 
 
 def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, tickers: DataFrame) -> None:
     """Rebuild and upsert the silver of ``tickers`` from all of their stored snapshots."""
-    bronze = store.only_tickers(store.read_bronze(spark, bronze_path), tickers)
-    store.write_silver(spark, silver_prices(bronze), silver_path, tickers)
+    store.write_silver(spark, silver_prices(read_landed(spark, bronze_path, tickers)), silver_path, tickers)
 
 
 def rebuild_monthly(spark: SparkSession, silver_path: str, monthly_path: str, tickers: DataFrame) -> None:
@@ -97,10 +93,9 @@ class SnapshotRefresh:
         self.monthly_path = monthly_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keys = land_batch(self.spark, batch, self.bronze_path, self.time_column, self.tickers)
+        touched = land_batch(self.spark, batch, batch_id, self.bronze_path, self.time_column, self.tickers)
         if self.silver_path is None:
             return
-        touched = keys.select("ticker").distinct()
         rebuild_silver(self.spark, self.bronze_path, self.silver_path, touched)
         if self.monthly_path is not None:
             rebuild_monthly(self.spark, self.silver_path, self.monthly_path, touched)

@@ -3,8 +3,11 @@
 The feed arrives in ``received_at`` order. :class:`TradeBars` handles each micro-batch through
 ``foreachBatch`` and keeps its state as tables below one folder:
 
-- ``copies/hour=<h>/batch=<n>/``: the counted copy of every trade first seen in batch ``n``
-  (valid or not, so that a redelivered copy of an invalid print is not counted either).
+- ``seen/id_range=<r>/batch=<n>/``: the id of every trade first seen in batch ``n``, valid or not.
+  A copy delivered again counts for nothing, however much later it comes and whatever time it
+  bears. Feed ids follow each other, so a batch reads only the few ranges its ids lie in.
+- ``copies/hour=<h>/batch=<n>/``: the counted copy of every trade first seen in batch ``n``.
+  Once no later trade can reach a day, its copies are removed by the run that wrote them.
 - ``bars/day=<d>/batch=<n>/``: new versions of the bars that batch ``n`` touched, each recomputed
   from all counted copies of its period. The current bars are the latest version per bar.
 - ``final/day=<d>/``: every few batches, days wholly before the watermark (no later trade can
@@ -15,9 +18,8 @@ The feed arrives in ``received_at`` order. :class:`TradeBars` handles each micro
 
 A trade whose ``received_at`` is more than ``lateness`` after its ``ts`` is left out. Since the
 feed arrives in order and a print never arrives before it executes, every counted trade is at
-most ``lateness`` older than the newest trade time seen before its batch; older copies and bars
-never change again, so lookups read only the hours after that watermark (partition pruning) and
-state older than it is never read. Each batch overwrites only partitions named after its own
+most ``lateness`` older than the newest trade time seen before its batch; bars older than that
+watermark never change again, and copies older than it are never read. Each batch overwrites only partitions named after its own
 batch id, so a batch replayed after a failure rewrites the same files and nothing is counted twice.
 """
 
@@ -39,6 +41,8 @@ COPIES = (
     "trade_id BIGINT, ticker STRING, ts TIMESTAMP, price DOUBLE, size BIGINT, received_at TIMESTAMP, "
     "date TIMESTAMP_NTZ, valid BOOLEAN, hour BIGINT, batch BIGINT"
 )
+SEEN = "trade_id BIGINT, id_range BIGINT, batch BIGINT"
+IDS_PER_RANGE = 1 << 24
 BAR_VERSIONS = (
     "ticker STRING, date TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
     "volume BIGINT, trades BIGINT, day DATE, batch BIGINT"
@@ -79,6 +83,11 @@ class TradeBars:
         self.interval = interval
         self.lateness = lateness
         self.fold_every = fold_every
+        self._written: set[tuple[int, int]] = set()  # hours and batches of the copies this run stored
+
+    @property
+    def seen_path(self) -> str:
+        return f"{self.root}/seen"
 
     @property
     def copies_path(self) -> str:
@@ -119,14 +128,18 @@ class TradeBars:
             {
                 "valid": (F.col("price") > 0) & F.col("size").isNotNull() & (F.col("size") >= 0),
                 "hour": _hour(F.col("date")),
+                "id_range": F.floor(F.col("trade_id") / IDS_PER_RANGE),
                 "batch": F.lit(batch_id).cast("long"),
             }
         )
-        copies = self._read(self.copies_path, COPIES).where(F.col("batch") < batch_id)
-        if newest is not None:
-            copies = copies.where(F.col("hour") >= _hours_since_epoch(newest - self.lateness))
-        new = firsts.join(copies.select("trade_id"), "trade_id", "left_anti").checkpoint(eager=True)
-        self._overwrite(new, self.copies_path, ["hour", "batch"])
+        firsts = firsts.checkpoint(eager=True)
+        ranges = [row[0] for row in firsts.select("id_range").distinct().collect()]
+        seen = self._read(self.seen_path, SEEN).where((F.col("batch") < batch_id) & F.col("id_range").isin(ranges))
+        new = firsts.join(seen.select("trade_id"), "trade_id", "left_anti").checkpoint(eager=True)
+        self._overwrite(new.select("trade_id", "id_range", "batch").hint("rebalance", "id_range"), self.seen_path, ["id_range", "batch"])
+        new = new.drop("id_range")
+        self._overwrite(new.hint("rebalance", "hour"), self.copies_path, ["hour", "batch"])
+        self._written |= {(row[0], batch_id) for row in new.select("hour").distinct().collect()}
 
         touched = (
             new.where("valid")
@@ -155,6 +168,15 @@ class TradeBars:
             open_from = self._fold(batch_id, open_from, (overall - self.lateness).date())
         progress = spark.createDataFrame([(overall, open_from, batch_id)], PROGRESS)
         self._overwrite(progress, self.progress_path, ["batch"])
+        if newest is not None:
+            self._drop_closed((newest - self.lateness).replace(hour=0, minute=0, second=0, microsecond=0))
+
+    def _drop_closed(self, before: _dt.datetime) -> None:
+        """Remove the copies this run stored for days that neither a later trade nor a replayed batch can reach."""
+        closed = {(hour, batch) for hour, batch in self._written if hour < _hours_since_epoch(before)}
+        for hour, batch in closed:
+            store.remove_folder(self.spark, f"{self.copies_path}/hour={hour}/batch={batch}")
+        self._written -= closed
 
     def _versions(self, batch_id: int | None, open_from: _dt.date | None) -> DataFrame:
         versions = self._read(self.bars_path, BAR_VERSIONS)

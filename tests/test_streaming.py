@@ -6,6 +6,7 @@ order) in a new temporary folder, and streamed one file per micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -19,7 +20,7 @@ from barsmith.sources import landed, schemas
 from barsmith.sources import layers as store
 from barsmith.sources.layers import Layers
 from barsmith.streaming import jobs as streaming
-from barsmith.streaming.snapshots import SnapshotRefresh, read_monthly
+from barsmith.streaming.snapshots import SnapshotRefresh, read_landed, read_monthly
 from barsmith.streaming.sources import stream_table
 from barsmith.streaming.trades import TradeBars
 
@@ -75,7 +76,7 @@ def test_streaming_bronze_restarts_without_loss_or_duplicates(spark, data_root,
     for path in files[half:]:
         os.link(path, os.path.join(source, os.path.basename(path)))
     streaming.land_daily_stream(spark, source, layers, tickers=watch, max_files_per_trigger=3)
-    got = store.read_bronze(spark, layers.bronze).select(*schemas.BRONZE_COLUMNS)
+    got = read_landed(spark, layers.bronze).select(*schemas.BRONZE_COLUMNS)
     want = duckdb_views(tables).execute(INGEST_DAILY_BARS_SQL).df()
     assert diff_multisets(_multiset(got), rows_of(want)) is None
 
@@ -87,9 +88,9 @@ def test_replayed_batch_changes_nothing(spark, data_root, scratch_dir):
     handler = SnapshotRefresh(spark, layers.bronze, silver_path=layers.silver)
     handler(batch, 0)
     first = _multiset(store.read_silver(spark, layers.silver))
-    bronze_rows = store.read_bronze(spark, layers.bronze).count()
+    bronze_rows = read_landed(spark, layers.bronze).count()
     handler(batch, 0)
-    assert store.read_bronze(spark, layers.bronze).count() == bronze_rows
+    assert read_landed(spark, layers.bronze).count() == bronze_rows
     assert diff_multisets(_multiset(store.read_silver(spark, layers.silver)), first) is None
 
 
@@ -110,3 +111,30 @@ def test_streaming_trade_bars_match_batch_over_kept_trades(spark, data_root, scr
     want = rows_of(duckdb_views(tables).execute(STREAMING_TRADE_BARS_1M_SQL).df())
     assert diff_multisets(_multiset(bars.current_bars()), want) is None
     assert spark.read.parquet(os.path.join(root, "final")).count() > 0
+
+
+def test_trade_delivered_again_a_day_later_counts_once_and_closed_state_goes(spark, scratch_dir):
+    def trade(number: int, ts: dt.datetime, after: dt.timedelta = dt.timedelta(seconds=1)) -> tuple:
+        return number, "AAAA", ts, 10.0, 5, ts + after
+
+    start = dt.datetime(2024, 12, 2, 10, 30)
+    days = [[trade(day, start + dt.timedelta(days=day))] for day in range(8)]
+    days[1].append(trade(0, start + dt.timedelta(hours=25)))  # the first trade again, with another time
+    schema = "trade_id long, ticker string, ts timestamp, price double, size long, received_at timestamp"
+    bars = TradeBars(spark, scratch_dir, "1m")
+    for number, rows in enumerate(days):
+        if number == 5:
+            bars = TradeBars(spark, scratch_dir, "1m")  # a restart, which replays the last batch
+            bars(spark.createDataFrame(days[4], schema), 4)
+        bars(spark.createDataFrame(rows, schema), number)
+    found = bars.current_bars().select("date", "trades").collect()
+    assert sorted(found) == [(start + dt.timedelta(days=day), 1) for day in range(8)]
+    hours = {row[0] for row in spark.read.parquet(bars.copies_path).select("hour").distinct().collect()}
+    assert not {int((start + dt.timedelta(days=4)).replace(tzinfo=dt.timezone.utc).timestamp() // 3600)} & {int(hour) for hour in hours}
+
+
+def test_job_resumes_in_its_folder(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "odd")
+    first = _multiset(streaming.streaming_trade_bars_1m(spark, tables, scratch_dir))
+    assert first and diff_multisets(_multiset(streaming.streaming_trade_bars_1m(spark, tables, scratch_dir)), first) is None
+    assert len([x for x in os.listdir(os.path.join(scratch_dir, "progress")) if x.startswith("batch=")]) == 1
