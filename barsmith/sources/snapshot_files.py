@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType, TimestampType
 
-from barsmith.functions.time import utc_wall_clock
+from barsmith.functions.time import micros_to_ntz, utc_wall_clock
 from barsmith.sources import schemas
 from barsmith.sources.landed import with_position
 
@@ -29,11 +29,22 @@ def read_snapshot_files(spark: SparkSession, root: str, schema: StructType = sch
     ``snapshot_date`` comes from the file name's ``YYYYMMDD`` tag (a file rewritten on the same day
     keeps one snapshot per ticker and day by construction). Files whose names do not follow the
     layout are skipped. Rows keep the file's own order through ``source_row``.
+
+    Files whose times are in nanoseconds, as pandas writes them, need a ``schema`` that declares
+    ``Date`` or ``Datetime`` as ``BIGINT``. Such times become UTC wall-clock time, cut to
+    microseconds. The session setting that lets Spark read them is switched on for this.
     """
+    nanos = [f.name for f in schema.fields if f.name in ("Date", "Datetime") and f.dataType == LongType()]
+    if nanos:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
     name = F.col("_metadata.file_name")
     tag = F.regexp_extract(name, SNAPSHOT_FILE, 2)
-    out = with_position(df).withColumn("snapshot_date", F.to_date(F.nullif(tag, F.lit("")), "yyyyMMdd"))
+    out = with_position(df)
+    for time in nanos:
+        # Whole numbers throughout: a double cannot hold nanoseconds since 1970 exactly.
+        out = out.withColumn(time, micros_to_ntz(F.expr(f"({time} - pmod({time}, 1000)) div 1000")))
+    out = out.withColumn("snapshot_date", F.to_date(F.nullif(tag, F.lit("")), "yyyyMMdd"))
     return out.where(F.col("snapshot_date").isNotNull())
 
 

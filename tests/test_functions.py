@@ -112,6 +112,26 @@ def test_snapshot_files_layout_and_union(spark, scratch_dir):
     assert silver == {("AAA", 4): 10.0, ("AAA", 5): 11.0, ("BBB", 4): 2.0}
 
 
+def test_snapshot_files_in_nanoseconds_reach_silver(spark, scratch_dir):
+    # Made-up bars; the second time has a part below a microsecond, the third lies before 1970.
+    nanos = [1_704_326_400_000_000_000, 1_704_412_800_123_456_789, -86_400_000_000_001, None]
+    pq.write_table(pa.table({
+        "Date": pa.array(nanos, pa.timestamp("ns")), "Open": [1.0] * 4, "High": [1.0] * 4, "Low": [1.0] * 4,
+        "Close": [3.0, 4.0, 2.0, 5.0], "Volume": [5.0] * 4, "ticker": ["CCC"] * 4, "ingested_at": ["2024-01-06T06:00:00"] * 4,
+    }), os.path.join(scratch_dir, "CCC_20240106.parquet"))
+    schema = schemas.ddl(
+        "Date BIGINT, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volume DOUBLE, ticker STRING, ingested_at STRING"
+    )
+    bars = read_snapshot_files(spark, scratch_dir, schema)
+    assert dict(bars.dtypes)["Date"] == "timestamp_ntz"
+    assert {r["Close"]: r["Date"] for r in bars.collect()} == {
+        3.0: dt.datetime(2024, 1, 4), 4.0: dt.datetime(2024, 1, 5, 0, 0, 0, 123456),
+        2.0: dt.datetime(1969, 12, 30, 23, 59, 59, 999999), 5.0: None,
+    }
+    silver = {r["date"]: r["close"] for r in clean.silver_prices(bars).collect()}
+    assert silver[dt.datetime(2024, 1, 4)] == 3.0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
