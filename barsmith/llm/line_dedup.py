@@ -5,8 +5,8 @@ the edits, one segment stays whole. Each line is filed under its own segments an
 length it could match, the few substrings that such a segment could be. Lines that meet are compared
 by a bit-parallel edit distance that follows only the diagonals within reach.
 
-Of each group of similar lines the first in the corpus stays. A document whose text mostly repeats
-others is a copy rather than a page with common lines; it is left whole for document deduplication.
+Of each group of similar lines the first in the corpus stays, and all others go. A copy of a whole
+document is left with its short lines only, so near copies are best dropped as documents before.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from barsmith.llm.frames import buckets_for, by_bucket, mixed, stored, text_byte
 MAX_EDITS = 2
 MIN_CHARS = 20  # shorter lines repeat by chance and are never removed
 MIN_EDITED_CHARS = 40  # shorter lines must be equal to count as repeats
-COPY_SHARE = 0.5  # documents with more repeated text than this are left whole
 BUCKET_ENTRIES = 2_000_000
 SENT_ITEMS = 1_000_000  # most line ids that are sent to all executors
 _HASH_SEED = 42  # as Spark's xxhash64
@@ -184,13 +183,12 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
     return linked_groups(postings, may_link, verify)
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, copy_share: float = COPY_SHARE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document as struct ``row`` with its ``cleaned`` text and ``removed_lines``.
 
     The first line of a group, by document id and place, stays. Lines under 20 characters always
-    stay, and so does all of a document of which more than ``copy_share`` would go. Texts without
-    removed lines are unchanged, null ones included. Rows that repeat an id and text are treated as
-    one document and stay repeated.
+    stay. Texts without removed lines are unchanged, null ones included. Rows that repeat an id and
+    text are treated as one document and stay repeated.
     """
     named = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     lines = stored(_split(named).where(F.col("chars") >= MIN_CHARS).drop("line").distinct(), "lines")
@@ -198,10 +196,8 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, copy
     lines = lines.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
     at = F.struct("doc_id", "document", "place")
     firsts = lines.groupBy("root").agg(F.min(at).alias("first"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    repeated = lines.join(firsts, "root", "left").withColumn("repeated", F.coalesce(~at.eqNullSafe(F.col("first")), F.lit(False)) & F.col("first").isNotNull())
-    chars = F.sum(F.when(F.col("repeated"), F.col("chars")).otherwise(0)) / F.sum("chars")
-    places = repeated.groupBy("document").agg(F.collect_set(F.when(F.col("repeated"), F.col("place"))).alias("places"), chars.alias("share"))
-    places = places.where((F.size("places") > 0) & (F.col("share") <= copy_share)).select("document", "places")
+    repeated = lines.join(firsts, "root").where(~at.eqNullSafe(F.col("first")))
+    places = repeated.groupBy("document").agg(F.collect_set("place").alias("places"))
     rows = whole_rows(documents).withColumn("document", F.xxhash64(f"row.`{doc_id}`", F.col(f"row.`{text}`").cast("string")))
     kept = F.filter(F.split(F.col(f"row.`{text}`"), "\n"), lambda _, place: ~F.array_contains("places", place))
     cleaned = F.when(F.col("places").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join(kept, "\n"))

@@ -216,5 +216,5 @@ def first_of_each_component(documents: DataFrame, doc_id: str = "doc_id", text:
     Rows that repeat an id all stay or all go; documents without an id or any words stay.
     """
     found = jaccard_components(documents, doc_id=doc_id, text=text, **options)
-    others = found.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped")).distinct()
+    others = stored(found.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped")).distinct(), "copies")
     return documents.join(others, F.col(f"`{doc_id}`") == F.col("dropped"), "left_anti")
