@@ -2,8 +2,9 @@
 
 Clear patterns are reported wherever they stand. Credentials that come in parts are linked: an
 identifier, a secret and an endpoint near each other are what someone needs to log in somewhere.
-Parts that are too weak to report alone, such as a user name, an opaque string or an address, are
-reported only if the parts that complete them lie within the same scope.
+Parts that are too weak to report alone, such as a user name, a short password, an opaque string or
+an address, are reported only if the parts that complete them lie within the same scope. An address
+with a password in it holds all parts itself.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from pyspark.sql import functions as F
 
 SCOPE = 200  # code points that may lie between parts of one credential
 
-_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_SET = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 # In order of report where two spans start together: kind, pattern, shortest length of a group.
 CLEAR = (
-    ("assign", _ASSIGN, (2, 12)),
+    ("assign", _SET + "([A-Za-z0-9+/_.=-]+)", (2, 12)),
     ("access", r"AKIA[A-Z0-9]{14,}", None),
     ("hex", r"[0-9a-f]{16,}", None),
 )
 WEAK = (
-    ("identifier", r"""(?i)\b(?:client_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", None),
+    ("identifier", r"""(?i)\b(?:client_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}|(?<=://)[^\s"'<>/?#:@]+(?=@)""", None),
     ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+", None),
     ("endpoint", r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+""", None),
+    ("short", _SET + r"""[^\s"'<>,;&]+""", None),
+    ("userinfo", r"""(?<=://)[^\s"'<>/?#:@]*:[^\s"'<>/?#]+(?=@)""", None),
 )
 _KINDS = [kind for kind, _, _ in CLEAR + WEAK]
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -66,20 +69,23 @@ def find_credentials(documents: DataFrame, text: str = "text", scope: int = SCOP
     """Each document as struct ``row`` with its credential spans, ordered by start and kind.
 
     ``clear_spans`` holds the clear patterns, ``spans`` also the weak parts that others complete:
-    an opaque string near an identifier, an identifier near a secret, and an endpoint near both.
+    an opaque string or short password near an identifier, an identifier near a secret, and an
+    endpoint near both. Name and password inside an address count as identifier and secret.
     Starts and ends count code points, ends are exclusive. Null and empty texts have no spans.
     """
     found = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     found = found.select("*", *(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern, _ in CLEAR + WEAK))
     found = found.select("row", *(_spans("text", kind, kind, pattern, shortest).alias(f"{kind}_spans") for kind, pattern, shortest in CLEAR + WEAK))
     clear = [kind for kind, _, _ in CLEAR]
-    # An opaque string that a clear pattern has already reported is no further part.
-    opaque = F.filter("opaque_spans", lambda x: ~_near(x, _of(tuple(clear)), -1))
-    found = found.withColumn("opaque_spans", opaque).withColumn("identifiers", _of(("access", "identifier"))).withColumn("secrets", _of(("assign", "hex", "opaque")))
+    # A weak secret that a clear pattern has already reported is no further part.
+    for kind in ("opaque", "short"):
+        found = found.withColumn(f"{kind}_spans", F.filter(f"{kind}_spans", lambda x: ~_near(x, _of(tuple(clear)), -1)))
+    found = found.withColumn("identifiers", _of(("access", "identifier", "userinfo"))).withColumn("secrets", _of(("assign", "hex", "opaque", "short", "userinfo")))
     linked = F.concat(
         F.filter("identifier_spans", lambda x: _near(x, F.col("secrets"), scope)),
-        F.filter("opaque_spans", lambda x: _near(x, F.col("identifiers"), scope)),
+        F.filter(_of(("opaque", "short")), lambda x: _near(x, F.col("identifiers"), scope)),
         F.filter("endpoint_spans", lambda x: _near(x, F.col("identifiers"), scope) & _near(x, F.col("secrets"), scope)),
+        F.col("userinfo_spans"),
     )
     return found.select("row", *(F.size(f"{kind}_spans").cast("long").alias(f"n_{kind}") for kind in clear), F.array_sort(_of(tuple(clear))).alias("clear_spans"),
                         F.array_sort(F.concat(_of(tuple(clear)), linked)).alias("spans"))
