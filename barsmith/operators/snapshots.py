@@ -23,21 +23,22 @@ def snapshot_date(ingested_at: Column | str = "ingested_at") -> Column:
     return utc_date(iso_text_to_ntz(ingested_at))
 
 
-def bronze_rows(raw: DataFrame, time_column: str = "Date") -> DataFrame:
+def bronze_rows(raw: DataFrame, time_column: str = "Date", extra: tuple[str, ...] = ()) -> DataFrame:
     """Provider-shaped fetch rows as bronze rows, values unchanged.
 
     ``time_column`` is ``Date`` (wall-clock ``TIMESTAMP_NTZ``) for daily fetches or ``Datetime``
     (an instant) for intraday fetches; an instant becomes UTC wall-clock time. NaN and NULL prices
     pass through untouched. Row positions (``source_file``, ``source_row``) are kept when present.
+    ``extra`` names further provider columns to carry along, such as dividends.
     """
     time = F.col(time_column)
     date = utc_wall_clock(time) if dict(raw.dtypes)[time_column] == "timestamp" else time
     cols = [date.alias("date")]
     cols += [F.col(src).alias(dst) for dst, src in _PROVIDER_PRICES.items()]
     cols += [F.col("ticker"), F.col("ingested_at"), snapshot_date().alias("snapshot_date")]
-    for extra, kind in (("source_file", "string"), ("source_row", "long")):
-        cols.append(F.col(extra) if extra in raw.columns else F.lit(None).cast(kind).alias(extra))
-    return raw.select(*cols)
+    for position, kind in (("source_file", "string"), ("source_row", "long")):
+        cols.append(F.col(position) if position in raw.columns else F.lit(None).cast(kind).alias(position))
+    return raw.select(*cols, *(F.col(f"`{name}`") for name in extra))
 
 
 def latest_fetch_per_day(rows: DataFrame) -> DataFrame:
@@ -67,11 +68,13 @@ def keep_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers.select("ticker"), on="ticker", how="left_semi")
 
 
-def land_fetches(raw: DataFrame, time_column: str = "Date", tickers: DataFrame | None = None) -> DataFrame:
-    """Bronze for raw fetches: optional ticker filter, bronze rows, same-day replacement."""
+def land_fetches(
+    raw: DataFrame, time_column: str = "Date", tickers: DataFrame | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Bronze for raw fetches: optional ticker filter, bronze rows with ``extra`` columns, same-day replacement."""
     if tickers is not None:
         raw = keep_tickers(raw, tickers)
-    return latest_fetch_per_day(bronze_rows(raw, time_column))
+    return latest_fetch_per_day(bronze_rows(raw, time_column, extra))
 
 
 def snapshot_order(df: DataFrame) -> list[Column]:

@@ -31,6 +31,15 @@ def test_partitioning_and_row_order_do_not_matter(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_further_provider_columns_reach_enriched_prices(spark, data_root):
+    raw = landed.read_daily_fetches(spark, os.path.join(data_root, "sf0.001"))
+    raw = raw.withColumn("Stock Splits", F.col("Close") * 2)
+    enriched = clean.enriched_prices(snapshots.land_fetches(raw, extra=("Stock Splits",)))
+    assert enriched.columns[-1] == "stock_splits"
+    assert enriched.count() == enriched.where("stock_splits = close * 2").count() > 0
+    assert "Stock Splits" not in snapshots.land_fetches(raw).columns
+
+
 def test_repeating_a_snapshot_changes_nothing(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     raw = landed.read_daily_fetches(spark, tables)
