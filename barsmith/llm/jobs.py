@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import captures, credentials, decontaminate, language_model, line_dedup, main_text, packing, quality, search, shingle_join, tokens
+from barsmith.llm import captures, credentials, decontaminate, filter_audit, language_model, line_dedup, main_text, packing, quality, search, shingle_join, tokens
 from barsmith.llm.frames import read_table
 from barsmith.llm.labelled_layouts import labelled_pages
 from barsmith.session import work_dir
@@ -89,3 +89,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without lines that stand in earlier documents, up to two edits."""
     found = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", F.col("cleaned").alias("text"), "removed_lines")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each language, for every order in which they could run."""
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    documents = filter_audit.failed_filters(read_table(spark, tables_dir, "documents")).join(labels, "doc_id", "left")
+    filters = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("copy")}
+    return filter_audit.filter_orders(documents, filters, F.col("lang"), F.col("good"), F.col("toxic"))
