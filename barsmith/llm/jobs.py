@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import captures, credentials, decontaminate, filter_audit, language_model, line_dedup, main_text, packing, quality, search, shingle_join, tokens
+from barsmith.llm import captures, credentials, decontaminate, filter_audit, language_model, line_dedup, main_text, packing, quality, search, shingle_join, tokens, transducer
 from barsmith.llm.frames import read_table
 from barsmith.llm.labelled_layouts import labelled_pages
 from barsmith.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _held_out(one_in: int) -> F.Column:
@@ -97,3 +98,11 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = filter_audit.failed_filters(read_table(spark, tables_dir, "documents")).join(labels, "doc_id", "left")
     filters = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("copy")}
     return filter_audit.filter_orders(documents, filters, F.col("lang"), F.col("good"), F.col("toxic"))
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    encoded = transducer.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), file)
+    encoded = encoded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return transducer.decode_ids(encoded, file).select("row.doc_id", "row.n_tokens", "row.ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
