@@ -1,16 +1,16 @@
 """Byte-level BPE as a finite-state transducer, and its inverse.
 
 A text's parts (words, numbers, white space) are encoded one by one. BPE would merge the whole part
-again and again; the transducer reads its bytes once, from left to right. It rests on this: tokens
-are the encoding of a part exactly if each two that follow one another are the encoding of the two
-together. So the bytes up to any place end in one certain token, found from the tokens that end
-before it. Which of these places the part's encoding really passes is open while a token that begins
-earlier may still turn out right; places that all those tokens have behind them are certain, and
-tokens up to there are emitted. How far that lags behind is bounded, as tokens are short.
-
-A state is the last certain token and the bytes after it. States and their steps are made when a text
-first needs them, and are kept for later ones, as are the ids of short parts, most of which come again
-and again.
+again and again; the transducer reads its bytes once, from left to right. A token may begin at any
+byte, so its state is the set of all beginnings of tokens that the last bytes may stand for; the
+longest one names the set. Steps between such sets are worked out when a text first needs them.
+
+Tokens are the encoding of a part exactly if each two that follow one another are the encoding of the
+two together. So the bytes up to any place end in one certain token: the one that fits the token before
+it. A place is certain once everything that may still begin a token leads back to it, which is never
+far, as tokens are short; tokens up to there are emitted.
+
+Ids of short parts, most of which come again and again, are kept.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEPT_STATES, KEPT_PARTS, KEPT_CHARACTERS = 150_000, 100_000, 40
-START = -1
-NOTHING: list[int] = []
+KEPT_PARTS, KEPT_CHARACTERS, KEPT_PAIRS = 400_000, 40, 300_000
+LOOKAHEAD = 2048  # bytes of one part after which tokens that are certain are emitted
 # The pattern by which byte-level BPE vocabularies of this kind split a text.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,32 +38,50 @@ def read_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
 
 
-class Transducer(dict):
-    """Encodes texts by the merges that a vocabulary of ranked byte strings stands for.
+class Steps(dict):
+    """Next states, by state and byte.
 
-    As a mapping, it holds the ids of parts encoded before.
+    A state is the number of a beginning of tokens, 0 for the empty one, with room for a byte.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks, self.never = ranks, len(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.tree: dict[int, int] = {}  # a beginning of tokens and a byte to the longer beginning, 0 being the empty one
-        self.token_at: dict[int, int] = {}
+        self.longer: dict[int, int] = {}  # a beginning and a byte to the longer beginning
+        tokens = {}
         for token, rank in ranks.items():
-            node = 0
+            state = 0
             for byte in token:
-                node = self.tree.setdefault(node + byte, 256 * len(self.tree) + 256)
-            self.token_at[node] = rank
-        self.grows = {node & -256 for node in self.tree}
-        self.merges = lru_cache(KEPT_STATES)(self._merges)
-        self.fit = lru_cache(KEPT_STATES)(self._fit)
-        self.older: dict[str, array] = {}  # parts from before this mapping was full
-        self.made = 0
-        self.numbers: dict[tuple[int, bytes], int] = {}  # of states; each leaves room for a byte
-        # Bytes, the token that ends at each place among them, and the places where a token may have begun, with what there is of it.
-        self.states: dict[int, tuple[bytes, tuple[int, ...], list[tuple[int, int]]]] = {}
-        self.steps: dict[int, tuple[list[int], int]] = {}  # by state and byte: tokens that become certain, and the next state
+                state = self.longer.setdefault(state + byte, 256 * len(self.longer) + 256)
+            tokens[state] = rank, len(token)
+        self.tokens = tokens
+        self.lengths = {0: 0}  # of the beginnings that texts have reached
+        self.shorter = {0: 0}  # the next shorter beginning that the same bytes may stand for
+        self.ending: dict[int, tuple[tuple[int, int], ...]] = {0: ()}  # tokens that may end at a state, and their lengths
+
+    def __missing__(self, key: int) -> int:
+        state, byte = key & -256, key & 255
+        following = self.longer.get(key)
+        if following is None:
+            if not state:
+                raise ValueError(f"the vocabulary has no token for the byte {byte}")
+            following = self[self.shorter[state] + byte]
+        elif following not in self.shorter:
+            shorter = self[self.shorter[state] + byte] if state else 0
+            self.lengths[following], self.shorter[following] = self.lengths[state] + 1, shorter
+            own = (self.tokens[following],) if following in self.tokens else ()
+            self.ending[following] = own + self.ending[shorter]
+        self[key] = following
+        return following
+
+
+class Fits(dict):
+    """Whether BPE leaves two tokens apart when they stand side by side, by ``first << 32 | second``."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks, self.never = ranks, len(ranks)
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.merges = lru_cache(KEPT_PARTS)(self._merges)
 
     def _merges(self, token: int) -> tuple[tuple[bytes, bytes, int], ...]:
         """How BPE builds a token from its bytes: before each merge the first piece, the last one and the merge's rank."""
@@ -78,87 +94,79 @@ class Transducer(dict):
             pieces[at: at + 2] = [pieces[at] + pieces[at + 1]]
         return *steps, (pieces[0], pieces[-1], self.never)
 
-    def _fit(self, token: int, following: int) -> bool:
-        """Whether BPE leaves the two tokens apart when they stand side by side.
-
-        Both are built at once, lowest rank first and leftmost of equal ones, until the pieces that
-        touch would merge, or both are complete.
-        """
-        left, right = iter(self.merges(token)), iter(self.merges(following))
+    def __missing__(self, pair: int) -> bool:
+        """Both are built at once, lowest rank first and leftmost of equal ones, until touching pieces would merge."""
+        left, right = iter(self.merges(pair >> 32)), iter(self.merges(pair & 0xFFFFFFFF))
         (_, one, left_rank), (two, _, right_rank) = next(left), next(right)
-        while True:
+        apart = None
+        while apart is None:
             across = self.ranks.get(one + two, self.never)
             if across < left_rank and across <= right_rank:
-                return False
-            if left_rank <= right_rank:
-                if left_rank == self.never:
-                    return True
+                apart = False
+            elif left_rank > right_rank:
+                two, _, right_rank = next(right)
+            elif left_rank < self.never:
                 _, one, left_rank = next(left)
             else:
-                two, _, right_rank = next(right)
+                apart = True
+        if len(self) >= KEPT_PAIRS:
+            self.clear()
+        self[pair] = apart
+        return apart
+
+
+class Transducer(dict):
+    """Encodes texts by the merges that a vocabulary of ranked byte strings stands for.
 
-    def state(self, behind: bytes, last: tuple[int, ...], begun: list[tuple[int, int]]) -> int:
-        key = last[0], behind
-        if key not in self.numbers:
-            if len(self.numbers) >= KEPT_STATES:
-                for kept in (self.numbers, self.states, self.steps):
-                    kept.clear()
-            self.made += 256
-            self.numbers[key] = self.made
-            self.states[self.made] = behind, last, begun
-        return self.numbers[key]
-
-    def between(self, last: tuple[int, ...], place: int) -> list[int]:
-        """The tokens from the state's beginning to a place."""
+    As a mapping, it holds the ids of parts encoded before, as 32-bit numbers.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.steps, self.fits = Steps(ranks), Fits(ranks)
+        self.older: dict[str, bytes] = {}  # parts from before this mapping was full
+
+    def tokens_to(self, last: list[int], place: int) -> list[int]:
+        """The tokens up to a place, where ``last`` has the one that ends at each place."""
         found = []
         while place:
             found.append(last[place])
-            place -= len(self.tokens[last[place]])
+            place -= len(self.fits.tokens[last[place]])
         return found[::-1]
 
-    def step(self, state: int, byte: int) -> tuple[list[int], int]:
-        """The tokens that the next byte makes certain, and the state after it."""
-        behind, last, begun = self.states[state]
-        live, ending = [], None
-        for place, node in begun:
-            node = self.tree.get(node + byte)
-            if node is None:
-                continue
-            if ending is None:
-                token = self.token_at.get(node)
-                if token is not None and (last[place] == START or self.fit(last[place], token)):
-                    ending = token
-            if node in self.grows:
-                live.append((place, node))
-        behind += bytes((byte,))
-        last = *last, ending
-        live.append((len(behind), 0))
-        if live[0][0] == 0:
-            return NOTHING, self.state(behind, last, live)
-        passed = {place for place, _ in live}
-        while len(passed) > 1:
-            latest = max(passed)
-            passed.remove(latest)
-            passed.add(latest - len(self.tokens[last[latest]]))
-        certain = passed.pop()
-        return self.between(last, certain), self.state(behind[certain:], last[certain:], [(place - certain, node) for place, node in live])
-
-    def __missing__(self, part: str) -> array:
-        """Token ids of one part."""
-        if part in self.older:
-            ids = self[part] = self.older[part]
-            return ids
-        ids, state, steps = array("i"), self.state(b"", (START,), [(0, 0)]), self.steps
-        for byte in part.encode():
-            step = steps.get(state + byte)
-            if step is None:
-                step = self.step(state, byte)
-                steps[state + byte] = step
-            emitted, state = step
-            if emitted:
-                ids.extend(emitted)
-        behind, last, _ = self.states[state]
-        ids.extend(self.between(last, len(behind)))
+    def certain(self, last: list[int], state: int) -> int:
+        """The last place to which everything leads back that may still begin a token."""
+        places = {len(last) - 1}
+        while state:
+            places.add(len(last) - 1 - self.steps.lengths[state])
+            state = self.steps.shorter[state]
+        while len(places) > 1:
+            latest = max(places)
+            places.remove(latest)
+            places.add(latest - len(self.fits.tokens[last[latest]]))
+        return places.pop()
+
+    def encode_part(self, part: bytes) -> bytes:
+        steps, ending, fits = self.steps, self.steps.ending, self.fits
+        ids, last, state = array("i"), [0], 0
+        for byte in part:
+            state = steps[state + byte]
+            place = len(last)
+            for token, length in ending[state]:
+                if length == place and not ids or fits[last[place - length] << 32 | token]:
+                    last.append(token)
+                    break
+            if place == LOOKAHEAD:
+                certain = self.certain(last, state)
+                ids.extend(self.tokens_to(last, certain))
+                last = last[certain:]
+        ids.extend(self.tokens_to(last, len(last) - 1))
+        return ids.tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.encode_part(part.encode())
         if len(part) <= KEPT_CHARACTERS:
             if len(self) >= KEPT_PARTS:
                 self.older = dict(self)
@@ -168,7 +176,7 @@ class Transducer(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, regex.findall(PARTS, text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, regex.findall(PARTS, text))), np.int32)
 
 
 class Utf8Decoder:

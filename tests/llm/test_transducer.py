@@ -20,7 +20,7 @@ def machine():
 
 @pytest.fixture(scope="module")
 def library(machine):
-    return tiktoken.Encoding("own", pat_str=transducer.PARTS, mergeable_ranks=machine.ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=transducer.PARTS, mergeable_ranks=machine.fits.ranks, special_tokens={})
 
 
 @settings(max_examples=400, deadline=None)
@@ -28,11 +28,12 @@ def library(machine):
 def test_ids_equal_those_of_the_library(machine, library, text):
     ids = machine.encode(text).tolist()
     assert ids == library.encode_ordinary(text)
-    assert "".join(transducer.TokenDecoder(machine.tokens).pieces(ids)) == text if len(text) > 190 else True
+    assert "".join(transducer.TokenDecoder(machine.fits.tokens).pieces(ids)) == text if len(text) > 190 else True
 
 
 def test_very_long_parts_and_full_caches(machine, library, monkeypatch, words):
-    monkeypatch.setattr(transducer, "KEPT_STATES", 50)
+    monkeypatch.setattr(transducer, "KEPT_PAIRS", 50)
+    monkeypatch.setattr(transducer, "LOOKAHEAD", 150)
     monkeypatch.setattr(transducer, "KEPT_PARTS", 20)
     for text in (" " * 30_001, "a" * 30_001, "=" * 30_001, "abcdefghij" * 3_000, words(0, 2000)):
         assert machine.encode(text).tolist() == library.encode_ordinary(text)
