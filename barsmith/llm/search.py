@@ -60,8 +60,8 @@ class Shard:
         for dimension in order[:essential]:
             members, impact = self.postings(dimension, bool(rising[dimension]))
             partial[members] += weight[dimension] * impact
-        # With a k-th score, a vector in no essential list cannot reach it.
-        candidates = np.nonzero((partial > 0 if least is not None else True) & (self.ids != query_id))[0]
+        # Where the other lists cannot lift a vector to the k-th score, one in no essential list cannot reach it.
+        candidates = np.nonzero((partial > 0 if least is not None and rest[essential] < least else True) & (self.ids != query_id))[0]
         for at in range(essential, len(order)):
             candidates = candidates[partial[candidates] + rest[at] >= least]
             column, dimension = self.values[candidates, order[at]], order[at]

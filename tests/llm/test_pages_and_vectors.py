@@ -57,6 +57,18 @@ def test_top_k_equals_brute_force(frame):
     assert search.top_k(table, table.limit(0), 3).isEmpty()
 
 
+@pytest.mark.parametrize("shard_rows", [1, 2, 3, 50])
+def test_top_k_over_shards_of_few_and_of_equal_rows(frame, monkeypatch, shard_rows):
+    monkeypatch.setattr(search, "SHARD_ROWS", shard_rows)
+    rng = random.Random(shard_rows)
+    kinds = [[rng.randint(-2, 2) for _ in range(3)] for _ in range(5)]
+    vectors = [(number, kinds[number // 7 % 5] if number % 3 else [number, 0, 1]) for number in range(90)]
+    found = search.top_k(frame(vectors, "vec_id long, values array<long>").coalesce(1), frame(vectors[::9], "vec_id long, values array<long>"), 4).collect()
+    score = lambda one, other: sum(a * b for a, b in zip(one, other, strict=True))
+    expected = {(i, rank, other, -low) for i, v in vectors[::9] for rank, (low, other) in enumerate(sorted((-score(v, w), j) for j, w in vectors if j != i)[:4], 1)}
+    assert {tuple(row) for row in found} == expected
+
+
 def test_archives_round_trip(spark, frame, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(5, "http://www.b.example/x?q=1", long), (2, "http://b.example/a b\n", long), (9, None, long), (1, "http://a.example/", "tiny"), (3, "http://a.example/", "tiny"), (4, "::", None), (7, "http://[", ""), (5, "http://b.example/x?q=1", long)]
