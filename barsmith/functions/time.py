@@ -51,6 +51,26 @@ def iso_text_to_ntz(text: Column | str) -> Column:
     return _col(text).cast("timestamp_ntz")
 
 
+# A time of day followed by an offset from UTC.
+_OFFSET = r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def time_text_to_ntz(text: Column | str) -> Column:
+    """Time text as UTC wall-clock time, whether or not it has an offset from UTC.
+
+    Text with an offset names an instant; without one it is UTC wall-clock time already. Under ANSI
+    mode, text that is not a valid time raises.
+    """
+    c = _col(text)
+    instant = F.when(c.rlike(_OFFSET), c).cast("timestamp")
+    return F.coalesce(utc_wall_clock(instant), iso_text_to_ntz(F.when(~c.rlike(_OFFSET), c)))
+
+
+def micros_of_day(ts: Column | str) -> Column:
+    """Microseconds between midnight and a wall-clock time."""
+    return F.pmod(ntz_to_micros(ts), F.lit(MICROS_PER_DAY))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a wall-clock ``TIMESTAMP_NTZ``."""
     return _col(ts).cast("date")

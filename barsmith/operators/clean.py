@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.time import iso_text_to_ntz, utc_wall_clock
+from barsmith.functions.time import time_text_to_ntz, utc_wall_clock
 from barsmith.functions.values import is_present
 from barsmith.operators.series import MA_WINDOWS, add_daily_return, returns_and_moving_averages
 from barsmith.operators.snapshots import dedupe_snapshots
@@ -19,8 +19,6 @@ from barsmith.sources.schemas import SILVER_COLUMNS
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 REQUIRED = ["ticker", "date", *OHLCV]
-# A time of day followed by an offset from UTC.
-_OFFSET = r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}(:?\d{2})?)$"
 # Bookkeeping columns of bronze that do not continue into silver.
 BRONZE_ONLY = {"snapshot_date", "source_file", "source_row"}
 
@@ -53,10 +51,7 @@ def resolve_time_column(df: DataFrame) -> DataFrame:
         if kind == "timestamp":
             return utc_wall_clock(name)
         if kind == "string":
-            # Text with an offset names an instant; without one it is UTC wall-clock time already.
-            instant = F.when(F.col(name).rlike(_OFFSET), F.col(name)).cast("timestamp")
-            local = F.when(~F.col(name).rlike(_OFFSET), F.col(name))
-            return F.coalesce(utc_wall_clock(instant), iso_text_to_ntz(local))
+            return time_text_to_ntz(name)
         return F.col(name).cast("timestamp_ntz")
 
     if "date" in types and "datetime" in types:

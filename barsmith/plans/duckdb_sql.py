@@ -360,3 +360,81 @@ HAVING count(DISTINCT snapshot_date) >= 2 AND min(close) <> max(close)
 DUCKDB_SQL["intraday_daily_bars"] = INTRADAY_DAILY_BARS_SQL
 DUCKDB_SQL["trade_bars_5m"] = TRADE_BARS_5M_SQL
 DUCKDB_SQL["intraday_snapshot_conflicts"] = INTRADAY_SNAPSHOT_CONFLICTS_SQL
+
+# Prices on one basis: the factor of each snapshot by recursion from the newest one back.
+_REBASED = """
+valid AS (
+  SELECT * FROM bronze
+  WHERE date IS NOT NULL AND NOT {m_open} AND NOT {m_high} AND NOT {m_low} AND NOT {m_close} AND NOT {m_volume}
+    AND close > 0 AND volume >= 0 AND NOT isinf(close)
+  QUALIFY row_number() OVER (PARTITION BY ticker, snapshot_date, date ORDER BY pos) = 1),
+snaps AS (
+  SELECT ticker, snapshot_date, row_number() OVER (PARTITION BY ticker ORDER BY snapshot_date DESC) AS k
+  FROM (SELECT DISTINCT ticker, snapshot_date FROM valid)),
+steps AS (
+  SELECT o.ticker, o.k, arg_min(nv.close / ov.close, ov.date) AS step
+  FROM snaps o JOIN snaps n ON n.ticker = o.ticker AND n.k = o.k - 1
+  JOIN valid ov ON ov.ticker = o.ticker AND ov.snapshot_date = o.snapshot_date
+  JOIN valid nv ON nv.ticker = n.ticker AND nv.snapshot_date = n.snapshot_date AND nv.date = ov.date
+  GROUP BY ALL),
+factors AS (
+  SELECT ticker, k, snapshot_date, CAST(1 AS DOUBLE) AS factor, snapshot_date AS basis_date FROM snaps WHERE k = 1
+  UNION ALL
+  SELECT s.ticker, s.k, s.snapshot_date, coalesce(f.factor * t.step, 1), CASE WHEN t.step IS NULL THEN s.snapshot_date ELSE f.basis_date END
+  FROM factors f JOIN snaps s ON s.ticker = f.ticker AND s.k = f.k + 1 LEFT JOIN steps t ON t.ticker = s.ticker AND t.k = s.k),
+newest AS (
+  SELECT v.ticker, v.date, v.open * factor AS open, v.high * factor AS high, v.low * factor AS low, v.close * factor AS close,
+         CAST(v.volume AS BIGINT) AS volume, v.snapshot_date, basis_date, factor
+  FROM valid v JOIN factors f ON f.ticker = v.ticker AND f.snapshot_date = v.snapshot_date
+  QUALIFY row_number() OVER (PARTITION BY v.ticker, v.date ORDER BY v.snapshot_date DESC) = 1),
+rebased AS (
+  SELECT *, CASE WHEN lag(basis_date) OVER w = basis_date THEN close / lag(close) OVER w - 1 END AS daily_return
+  FROM newest WINDOW w AS (PARTITION BY ticker ORDER BY date))
+""".format(**_M)
+
+
+def _rebased(query: str) -> str:
+    return _daily(_REBASED).replace("WITH ", "WITH RECURSIVE ", 1) + query
+
+
+REBASED_PRICES_SQL = _rebased("SELECT ticker, date, open, high, low, close, volume, snapshot_date, basis_date, factor, daily_return FROM rebased")
+RISK_REPORT_SQL = _rebased("""
+SELECT ticker, count(daily_return) AS returns, stddev_samp(daily_return) AS volatility, min(drawdown) AS max_drawdown,
+       CASE WHEN min(m) <> max(m) THEN covar_samp(daily_return, m) / var_samp(m) END AS beta
+FROM (
+  SELECT *, close / max(close) OVER (PARTITION BY ticker, basis_date ORDER BY date) - 1 AS drawdown,
+         CASE WHEN daily_return IS NOT NULL THEN avg(daily_return) OVER (PARTITION BY date) END AS m
+  FROM rebased)
+GROUP BY ticker
+""")
+WATCHLIST_PERFORMANCE_SQL = _rebased("""
+SELECT *, product(1 + avg_return) OVER (PARTITION BY list_name ORDER BY date) AS index_level
+FROM (
+  SELECT list_name, date, count(*) AS members, avg(daily_return) AS avg_return
+  FROM (SELECT DISTINCT list_name, ticker FROM watchlist) JOIN rebased USING (ticker)
+  WHERE daily_return IS NOT NULL GROUP BY ALL)
+""")
+MISSING_BARS_SQL = _daily(_SILVER_FROM_BRONZE) + """
+SELECT t.ticker, d.date, CASE WHEN count(b.pos) > 0 THEN 'rejected' ELSE 'absent' END AS reason,
+       coalesce(bool_or(b.pos IS NOT NULL AND NOT {m_open} AND NOT {m_high} AND NOT {m_low} AND NOT {m_close} AND NOT {m_volume} AND close > 0 AND volume >= 0), false) AS recoverable
+FROM (SELECT ticker, min(date) AS lo, max(date) AS hi FROM silver GROUP BY ticker) t
+JOIN (SELECT DISTINCT date FROM silver) d ON d.date BETWEEN t.lo AND t.hi
+ANTI JOIN silver s ON s.ticker = t.ticker AND s.date = d.date
+LEFT JOIN bronze b ON b.ticker = t.ticker AND b.date = d.date
+GROUP BY t.ticker, d.date
+""".format(**_M)
+RECONCILE_DAILY_BARS_SQL = _daily(_SILVER_FROM_BRONZE) + """
+, prints AS (
+  SELECT *, timezone('America/New_York', ts) AS t FROM trades
+  QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY received_at, ts, price, size NULLS LAST) = 1),
+sessions AS (
+  SELECT ticker, date_trunc('day', t) AS date, arg_max(price, (ts, trade_id)) AS trade_close, CAST(sum(size) AS BIGINT) AS trade_volume
+  FROM prints WHERE price > 0 AND size >= 0 AND CAST(t AS TIME) >= '09:30:00' AND CAST(t AS TIME) < '16:00:00' GROUP BY ALL)
+SELECT ticker, date, b.close AS bar_close, trade_close, trade_close / b.close - 1 AS close_gap, b.volume AS bar_volume, trade_volume
+FROM (SELECT * FROM silver WHERE date IN (SELECT date FROM sessions)) b FULL JOIN sessions USING (ticker, date)
+"""
+DUCKDB_SQL["rebased_prices"] = REBASED_PRICES_SQL
+DUCKDB_SQL["risk_report"] = RISK_REPORT_SQL
+DUCKDB_SQL["watchlist_performance"] = WATCHLIST_PERFORMANCE_SQL
+DUCKDB_SQL["missing_bars"] = MISSING_BARS_SQL
+DUCKDB_SQL["reconcile_daily_bars"] = RECONCILE_DAILY_BARS_SQL

@@ -13,10 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import clean, monthly, reports, resample, seams, series, snapshots, trades, watchlist
+from barsmith.operators import clean, gaps, monthly, rebase, reconcile, reports, resample, risk, seams, series, snapshots, trades, watchlist
 from barsmith.plans import medallion
-from barsmith.session import configure_session, table_path, work_dir
-from barsmith.sources import landed
+from barsmith.session import configure_session, stored, table_path, work_dir
+from barsmith.sources import landed, snapshot_files
 from barsmith.sources import layers as store
 from barsmith.sources.layers import Layers
 from barsmith.sources.schemas import BRONZE_COLUMNS
@@ -284,6 +284,47 @@ def snapshot_seam_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seams.snapshot_seam_returns(daily_silver(spark, tables_dir), daily_bronze(spark, tables_dir))
 
 
+def prices_of_files(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched prices of all snapshot files below ``root``, however each of them stores its columns.
+
+    ``extra`` names further numeric columns of the files; they follow under lower-case names.
+    """
+    fetches = snapshot_files.read_mixed_snapshots(_session(spark), root, extra)
+    return clean.enriched_prices(snapshots.land_fetches(fetches, "Date", extra=extra))
+
+
+# -- price history on one basis, and checks of its completeness -------------------------------
+
+
+def rebased_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's valid bars on one adjustment basis, without false returns between snapshots."""
+    return rebase.rebased_prices(daily_bronze(spark, tables_dir))
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, deepest fall from a peak and market sensitivity of every ticker."""
+    return risk.risk_report(stored(rebased_prices(spark, tables_dir), "rebased-prices"))
+
+
+def watchlist_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equally weighted daily return and index level of every configured list."""
+    return risk.watchlist_performance(rebased_prices(spark, tables_dir), _watchlist(spark, tables_dir))
+
+
+def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days that a ticker's silver history skips, why, and whether a snapshot could fill them."""
+    bronze = daily_bronze(spark, tables_dir)
+    return gaps.missing_bars(stored(clean.clean_prices(bronze).select("ticker", "date"), "silver-days"), bronze)
+
+
+def reconcile_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close and volume of daily bars against the trade feed's regular sessions, on the days it covers."""
+    sessions = stored(reconcile.session_closes(_kept_trades(spark, tables_dir)), "sessions")
+    # Deduplication and cleaning look at one date at a time, so other dates can go before them.
+    bronze = daily_bronze(spark, tables_dir).join(sessions.select("date").distinct(), "date", "left_semi")
+    return reconcile.reconcile_daily_bars(clean.clean_prices(bronze), sessions)
+
+
 # -- intraday -------------------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. AQE re-plans shuffles at run time (coalescing small partitions,
 # splitting skewed ones, turning joins with a small measured side into broadcasts).
@@ -83,6 +83,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/barsmith/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as Parquet into a work folder and read it back.
+
+    For results that later steps read more than once: they are computed once, and a lost executor
+    does not repeat the steps before them.
+    """
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of landed tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
