@@ -433,6 +433,16 @@ sessions AS (
 SELECT ticker, date, b.close AS bar_close, trade_close, trade_close / b.close - 1 AS close_gap, b.volume AS bar_volume, trade_volume
 FROM (SELECT * FROM silver WHERE date IN (SELECT date FROM sessions)) b FULL JOIN sessions USING (ticker, date)
 """
+# Months of the full summary that hold a bar first seen on the newest day, or one right after such a bar.
+INCREMENTAL_REFRESH_SQL = _daily(_SILVER_FROM_BRONZE, _MONTHLY) + f"""
+, earlier AS (SELECT DISTINCT ticker, date FROM bronze WHERE snapshot_date < (SELECT max(snapshot_date) FROM bronze)),
+flagged AS (SELECT s.ticker, s.date, e.date IS NULL AS added FROM silver s LEFT JOIN earlier e ON e.ticker = s.ticker AND e.date = s.date),
+touched AS (
+  SELECT ticker, strftime(date, '%Y-%m') AS year_month, CAST(sum(CAST(added AS INT)) AS BIGINT) AS added_bars
+  FROM (SELECT *, lag(added) OVER (PARTITION BY ticker ORDER BY date) AS after FROM flagged) WHERE added OR after GROUP BY ALL)
+SELECT {_COLS_MONTHLY}, added_bars FROM monthly JOIN touched USING (ticker, year_month)
+"""
+DUCKDB_SQL["incremental_refresh"] = INCREMENTAL_REFRESH_SQL
 DUCKDB_SQL["rebased_prices"] = REBASED_PRICES_SQL
 DUCKDB_SQL["risk_report"] = RISK_REPORT_SQL
 DUCKDB_SQL["watchlist_performance"] = WATCHLIST_PERFORMANCE_SQL

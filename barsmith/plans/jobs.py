@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators import clean, gaps, monthly, rebase, reconcile, reports, resample, risk, seams, series, snapshots, trades, watchlist
-from barsmith.plans import medallion
+from barsmith.plans import incremental, medallion
 from barsmith.session import configure_session, stored, table_path, work_dir
 from barsmith.sources import landed, snapshot_files
 from barsmith.sources import layers as store
@@ -150,6 +151,18 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_silver(spark, layers.silver)
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry the newest day's snapshots into silver and monthly summaries made from all earlier ones.
+
+    Returns the monthly summaries that this changed, with the number of bars each gained.
+    """
+    bronze = daily_bronze(spark, tables_dir)
+    newest = bronze.agg(F.max("snapshot_date")).first()[0]
+    tables = incremental.open_tables(spark, work_dir(spark, "incremental"))
+    incremental.carry_snapshots(tables, bronze.where(F.col("snapshot_date") < F.lit(newest)))
+    return incremental.carry_snapshots(tables, bronze.where(F.col("snapshot_date") == F.lit(newest)))
+
+
 # -- gold -----------------------------------------------------------------------------------
 
 

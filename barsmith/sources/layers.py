@@ -18,11 +18,9 @@ before it.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -127,66 +125,32 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 # -- silver ---------------------------------------------------------------------------------
 
 
-def _catalog_name(kind: str, path: str) -> str:
-    return f"barsmith_{kind}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def replace_ticker_partitions(
     spark: SparkSession, rows: DataFrame, path: str, processed: DataFrame, schema: StructType
 ) -> None:
     """Replace the ``ticker=`` partitions of every ``processed`` ticker with its ``rows``.
 
-    Partitions of tickers with rows are replaced by a dynamic-overwrite write. A processed ticker
-    without rows is emptied with a static ``INSERT OVERWRITE ... PARTITION`` of no rows, so none
-    of its earlier rows remain. Tickers not processed are never touched.
+    One write does it all: every processed ticker also gets a row without values, so that the folder of
+    a ticker that has no rows left is replaced too. Readers leave those rows out. Tickers not
+    processed are never touched. Large tickers are split over several tasks and files.
     """
-    cols = [f.name for f in schema.fields]
-    # The rows are used twice (written, and their ticker set); keep them rather than recomputing
-    # them. Spilled to disk when memory is short, and rebuilt from lineage if an executor holding
-    # them is lost.
-    kept = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _dynamic_overwrite(kept, path, ["ticker"])
-        rebuilt = kept.select("ticker").distinct()
-        written = spark.read.schema(schema).parquet(path).select("ticker").distinct()
-        emptied = processed.select("ticker").distinct().join(rebuilt, "ticker", "left_anti")
-        # Only processed tickers that still have stored rows need clearing; the list is bounded
-        # by the processed ticker set, so it is fine to bring it to the driver.
-        to_clear = [r["ticker"] for r in emptied.join(written, "ticker", "left_semi").collect()]
-    finally:
-        kept.unpersist()
-    if not to_clear:
-        return
-    table = _catalog_name("ticker_table", path)
-    data = [f for f in schema.fields if f.name != "ticker"]
-    data_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({data_cols}, ticker STRING) "
-        f"USING parquet PARTITIONED BY (ticker) LOCATION {_sql_text(path)}"
-    )
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in data)
-    for ticker in to_clear:
-        log.info("%s has no rows for %s after the rebuild; clearing its partition", path, ticker)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ticker = {_sql_text(ticker)}) SELECT {nulls} WHERE false")
+    emptied = [F.col(f.name) if f.name == "ticker" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    replaced = rows.select(*[f.name for f in schema.fields]).unionByName(processed.select("ticker").distinct().select(*emptied))
+    _dynamic_overwrite(replaced.hint("rebalance", "ticker"), path, ["ticker"])
 
 
 def write_silver(spark: SparkSession, silver: DataFrame, path: str, processed: DataFrame) -> None:
     """Replace the silver of every ``processed`` ticker with its rows in ``silver``.
 
     A processed ticker whose cleaning left no rows ends with no silver; other tickers' silver is
-    left untouched. Silver comes out of a window partitioned by ticker, so each ticker's folder
-    is written by one task without a repartition.
+    left untouched.
     """
     replace_ticker_partitions(spark, silver, path, processed, schemas.SILVER)
 
 
 def read_silver(spark: SparkSession, path: str, tickers: DataFrame | None = None) -> DataFrame:
     """Stored silver, optionally only for ``tickers`` (reading their partitions alone)."""
-    silver = _read(spark, path, schemas.SILVER)
+    silver = _read(spark, path, schemas.SILVER).where("close is not null")
     if tickers is not None:
         silver = only_tickers(silver, tickers)
     return silver.select(*schemas.SILVER_COLUMNS)
@@ -195,7 +159,7 @@ def read_silver(spark: SparkSession, path: str, tickers: DataFrame | None = None
 def restore_silver(spark: SparkSession, silver: DataFrame, path: str) -> None:
     """Store an existing silver table (for example one kept from an earlier run) as the silver layer."""
     cols = [f.name for f in schemas.SILVER.fields]
-    _dynamic_overwrite(silver.select(*cols).repartition("ticker"), path, ["ticker"])
+    _dynamic_overwrite(silver.select(*cols).hint("rebalance", "ticker"), path, ["ticker"])
 
 
 # -- gold -----------------------------------------------------------------------------------
@@ -215,8 +179,9 @@ def publish_tables(spark: SparkSession, layers: Layers, database: str | None = N
     """Create or replace one SQL table per stored gold table, under the table's own name.
 
     A missing gold table is skipped, leaving any older SQL table of that name in place. Tables
-    are external: replacing one drops only its catalog entry, never the gold files. Returns the
-    published tables by name; query them with ``spark.sql(text, args=...)``.
+    are external: replacing one drops only its catalog entry, never the gold files. A table of that
+    name which holds data of its own is not ours, and fails; publish into another ``database`` then.
+    Returns the published tables by name; query them with ``spark.sql(text, args=...)``.
     """
     published = {}
     for name, schema in schemas.GOLD_TABLES.items():
@@ -225,6 +190,8 @@ def publish_tables(spark: SparkSession, layers: Layers, database: str | None = N
             log.warning("gold table %s is missing; keeping any published table of that name", name)
             continue
         qualified = f"{database}.{name}" if database else name
+        if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} holds data of its own; publish the gold tables into another database")
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
         published[name] = spark.table(qualified)

@@ -68,7 +68,7 @@ def read_monthly(spark: SparkSession, monthly_path: str) -> DataFrame:
     """The continuously maintained monthly summary."""
     if not store.path_exists(spark, monthly_path):
         return spark.createDataFrame([], schemas.MONTHLY)
-    return spark.read.schema(schemas.MONTHLY).parquet(monthly_path).select(*schemas.MONTHLY_COLUMNS)
+    return spark.read.schema(schemas.MONTHLY).parquet(monthly_path).where("trading_days is not null").select(*schemas.MONTHLY_COLUMNS)
 
 
 class SnapshotRefresh:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.plans import medallion
@@ -120,3 +121,13 @@ def test_emptied_ticker_with_quote_in_symbol_is_cleared(spark, scratch_dir):
     fetches = _fetches(spark, [(odd, "2024-01-05T10:00:00", "2024-01-04", 1.0, 2.0, -1.0)])
     medallion.run_refresh(spark, layers, fetches, watch, stages=("ingest", "silver"))
     assert sorted(r["ticker"] for r in store.read_silver(spark, layers.silver).collect()) == ["KEEP"]
+
+
+def test_publishing_never_drops_a_table_with_data_of_its_own(spark, scratch_dir):
+    layers = Layers(scratch_dir)
+    store.write_gold(spark.createDataFrame([], schemas.MONTHLY), layers.gold("top_performers"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS own_tables")
+    spark.sql("CREATE TABLE own_tables.top_performers AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="data of its own"):
+        store.publish_tables(spark, layers, "own_tables")
+    assert spark.table("own_tables.top_performers").count() == 1
