@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 # Parts whose content is never text of the page, comments and declarations, then tags with quoted attributes.
@@ -16,6 +17,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LINK = "a"
+NOTHING = "", 0, ""  # around text that stands outside all elements
 # Opening one of these ends an open element of the same group, as its end tag may be left out.
 _CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -58,7 +60,8 @@ def _bits(tag: str, attributes: str) -> int:
 def leaf_blocks(page: str) -> list[Block]:
     """All non-empty blocks in page order, references decoded, white space turned into one space."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, int]] = []  # with the bits of the element and all around it
+    open_tags: list[tuple[str, int, str]] = []  # with the bits of the element and all around it, and its nearest block
+    places: defaultdict[str, list[int]] = defaultdict(list)  # among the open ones, by tag
     parts: list[str] = []
     linked, links = 0, 0
 
@@ -66,18 +69,18 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = open_tags[-1][1] if open_tags else 0
-            blocks.append(Block(text, min(linked, len(text)), around, next((tag for tag, _ in reversed(open_tags[-8:]) if tag not in _INLINE), "")))
+            _, around, block = open_tags[-1] if open_tags else NOTHING
+            blocks.append(Block(text, min(linked, len(text)), around, block))
         parts.clear()
         linked = 0
 
-    def close(tags: tuple[str, ...], depth: int) -> None:
+    def close(place: int) -> None:
+        """End the element at a place among the open ones, and all within it."""
         nonlocal links
-        for at in range(len(open_tags) - 1, max(-1, len(open_tags) - 1 - depth), -1):
-            if open_tags[at][0] in tags:
-                links -= sum(tag == _LINK for tag, _ in open_tags[at:])
-                del open_tags[at:]
-                return
+        while len(open_tags) > place:
+            tag, _, _ = open_tags.pop()
+            places[tag].pop()
+            links -= tag == _LINK
 
     place = 0
     for match in _MARKUP.finditer(page):
@@ -93,12 +96,15 @@ def leaf_blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if match[2]:
-            close((tag,), 200)
+            if places[tag]:
+                close(places[tag][-1])
         elif tag not in _VOID:
             if tag in _CLOSES:
-                close(_CLOSES[tag], 4)
-            around = open_tags[-1][1] if open_tags else 0
-            open_tags.append((tag, around | _bits(tag, match[4])))
+                near = [at for at in range(max(0, len(open_tags) - 4), len(open_tags)) if open_tags[at][0] in _CLOSES[tag]]
+                close(near[-1] if near else len(open_tags))
+            _, around, block = open_tags[-1] if open_tags else NOTHING
+            places[tag].append(len(open_tags))
+            open_tags.append((tag, around | _bits(tag, match[4]), block if tag in _INLINE else tag))
             links += tag == _LINK
     parts.append(page[place:])
     end_block()

@@ -23,6 +23,12 @@ def test_blocks_of_broken_markup():
     assert blocks[0].linked == 4 and leaf_blocks("") == [] and leaf_blocks("<div>" * 5000 + "deep")[0].text == "deep"
 
 
+def test_end_tags_close_elements_at_any_depth():
+    blocks = leaf_blocks("<div><nav>" + "<a href='/'>" * 1000 + "Menu</nav><p>Text</div><p>Rest")
+    plain = leaf_blocks("<div><nav><a href='/'>Menu</a></nav><p>Text</div><p>Rest")
+    assert blocks == plain and [block.linked for block in blocks] == [4, 0, 0]
+
+
 def test_extractor_on_held_out_layouts(extractor):
     right = total = 0
     for page, main in labelled_pages(150, seed=99):
