@@ -448,3 +448,31 @@ DUCKDB_SQL["risk_report"] = RISK_REPORT_SQL
 DUCKDB_SQL["watchlist_performance"] = WATCHLIST_PERFORMANCE_SQL
 DUCKDB_SQL["missing_bars"] = MISSING_BARS_SQL
 DUCKDB_SQL["reconcile_daily_bars"] = RECONCILE_DAILY_BARS_SQL
+
+LEADERS_BACKTEST_SQL = _rebased("""
+, silver AS (SELECT * FROM rebased WINDOW m AS (PARTITION BY ticker, strftime(date, '%Y-%m')) QUALIFY min(basis_date) OVER m = max(basis_date) OVER m),
+""" + _MONTHLY.strip() + """
+, gains AS (SELECT ticker, strftime(date, '%Y-%m') AS year_month, product(1 + daily_return) - 1 AS gain FROM silver WHERE daily_return IS NOT NULL GROUP BY ALL),
+leaders AS (SELECT ticker, strftime(CAST(year_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS year_month FROM top),
+months AS (
+  SELECT g.year_month, count(l.ticker) AS held, avg(CASE WHEN l.ticker IS NOT NULL THEN gain END) AS leaders_return, avg(gain) AS market_return
+  FROM gains g LEFT JOIN leaders l ON l.ticker = g.ticker AND l.year_month = g.year_month
+  WHERE g.year_month IN (SELECT year_month FROM leaders) GROUP BY ALL)
+SELECT *, product(1 + coalesce(leaders_return, 0)) OVER w AS leaders_growth, product(1 + market_return) OVER w AS market_growth
+FROM months WINDOW w AS (ORDER BY year_month)
+""")
+CROSSOVER_POSITIONS_SQL = _rebased("""
+, averages AS (
+  SELECT *, row_number() OVER s AS place, lead(date) OVER s AS next_date, lead(close) OVER s AS next_close,
+         CASE WHEN count(*) OVER slow = 90 THEN avg(close) OVER fast / avg(close) OVER slow - 1 > 1e-9 ELSE false END AS is_on
+  FROM rebased
+  WINDOW s AS (PARTITION BY ticker, basis_date ORDER BY date),
+         fast AS (PARTITION BY ticker, basis_date ORDER BY date ROWS 29 PRECEDING), slow AS (PARTITION BY ticker, basis_date ORDER BY date ROWS 89 PRECEDING)),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY ticker, basis_date ORDER BY date) AS run FROM averages WHERE is_on)
+SELECT ticker, min(date) AS entry_date, arg_max_null(next_date, date) AS exit_date, count(*) AS bars, arg_min(close, date) AS entry_close,
+       coalesce(arg_max_null(next_close, date), arg_max(close, date)) AS exit_close,
+       coalesce(arg_max_null(next_close, date), arg_max(close, date)) / arg_min(close, date) - 1 AS position_return
+FROM runs GROUP BY ticker, basis_date, run
+""")
+DUCKDB_SQL["leaders_backtest"] = LEADERS_BACKTEST_SQL
+DUCKDB_SQL["crossover_positions"] = CROSSOVER_POSITIONS_SQL

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import clean, gaps, monthly, rebase, reconcile, reports, resample, risk, seams, series, snapshots, trades, watchlist
+from barsmith.operators import backtests, clean, gaps, monthly, rebase, reconcile, reports, resample, risk, seams, series, snapshots, trades, watchlist
 from barsmith.plans import incremental, medallion
 from barsmith.session import configure_session, stored, table_path, work_dir
 from barsmith.sources import landed, snapshot_files
@@ -324,6 +324,16 @@ def watchlist_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.watchlist_performance(rebased_prices(spark, tables_dir), _watchlist(spark, tables_dir))
 
 
+def leaders_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's three best tickers, held through the following month, against all tickers."""
+    return backtests.leaders_backtest(stored(rebased_prices(spark, tables_dir), "rebased-prices"), n=3)
+
+
+def crossover_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a ticker's 30-bar average stood above its 90-bar average, with their gains."""
+    return backtests.crossover_positions(stored(rebased_prices(spark, tables_dir), "rebased-prices"))
+
+
 def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days that a ticker's silver history skips, why, and whether a snapshot could fill them."""
     bronze = daily_bronze(spark, tables_dir)
