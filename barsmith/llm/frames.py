@@ -50,10 +50,10 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
     """Positions of ``keys`` in each bucket, in their given order."""
     bucket = keys % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    for number in range(buckets):
-        if cuts[number] < cuts[number + 1]:
-            yield number, order[cuts[number]: cuts[number + 1]]
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    for part in np.split(order, cuts) if len(order) else ():
+        yield int(keys[part[0]] % np.uint64(buckets)), part
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
