@@ -197,8 +197,15 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, doc_
     at = F.struct("doc_id", "document", "place")
     firsts = lines.groupBy("root").agg(F.min(at).alias("first"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
     repeated = lines.join(firsts, "root").where(~at.eqNullSafe(F.col("first")))
-    places = repeated.groupBy("document").agg(F.collect_set("place").alias("places"))
+    places = repeated.groupBy("document").agg(F.array_sort(F.collect_set("place")).alias("places"))
     rows = whole_rows(documents).withColumn("document", F.xxhash64(f"row.`{doc_id}`", F.col(f"row.`{text}`").cast("string")))
-    kept = F.filter(F.split(F.col(f"row.`{text}`"), "\n"), lambda _, place: ~F.array_contains("places", place))
+    rows = rows.join(places, "document", "left").withColumn("lines", F.when(F.col("places").isNotNull(), F.split(F.col(f"row.`{text}`"), "\n")))
+
+    def between(place: Column, number: Column) -> Column:
+        """The lines after one removed line and before the next."""
+        following = F.coalesce(F.get("places", number), F.size("lines"))
+        return F.slice("lines", place + 2, following - place - 1)
+
+    kept = F.flatten(F.transform(F.concat(F.array(F.lit(-1)), "places"), between))
     cleaned = F.when(F.col("places").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join(kept, "\n"))
-    return rows.join(places, "document", "left").select("row", cleaned.alias("cleaned"), F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"))
+    return rows.select("row", cleaned.alias("cleaned"), F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"))
