@@ -6,8 +6,8 @@ document has cannot be shared: they take up places in the prefix but need no ind
 documents drop out because their whole prefix is their own.
 
 Documents with the same set of shingles form one class, and classes of equal size and prefix form
-one group. Groups are paired by shared prefix shingles and expanded to their classes for the exact
-comparison.
+one group. The index holds groups; pairs of groups are filtered by size and place, and only those that
+remain are expanded to their classes for the exact comparison.
 
 How common a shingle is must be known over all documents. Batches of documents send their shingles,
 packed as arrays, to buckets by hash; each bucket answers with those that several classes hold.
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.components import linked_groups
+from barsmith.llm.components import connected
 from barsmith.llm.frames import buckets_for, by_bucket, mixed, stored, text_bytes
 
 SHINGLE_WORDS = 5
@@ -153,8 +153,9 @@ def _prefixes(similarity: int):
                 own = size - len(shared)
                 prefix = prefix_length(size, similarity) - own
                 if prefix > 0:
-                    out.append({"class": name, "size": size, "own": own, "prefix": shared[:prefix], "shared": shared})
-        return pa.Table.from_pylist(out, pa.schema([("class", pa.binary()), ("size", pa.int32()), ("own", pa.int32()), ("prefix", pa.list_(pa.int64())), ("shared", pa.list_(pa.int64()))]))
+                    named = xxhash.xxh3_128_digest(np.r_[size, own, shared[:prefix]].astype(np.int64).tobytes())
+                    out.append({"class": name, "group": named, "size": size, "own": own, "prefix": shared[:prefix], "shared": shared})
+        return pa.Table.from_pylist(out, pa.schema([("class", pa.binary()), ("group", pa.binary()), ("size", pa.int32()), ("own", pa.int32()), ("prefix", pa.list_(pa.int64())), ("shared", pa.list_(pa.int64()))]))
 
     return select
 
@@ -176,7 +177,7 @@ def jaccard_components(documents: DataFrame, similarity: int = SIMILARITY, shing
     listed = listed.select("row.doc_ids", F.get("classes", F.col("row.class_of")).alias("class"), F.coalesce(F.get("sizes", F.col("row.class_of")), F.lit(0)).cast("long").alias("n_shingles"))
     listed = listed.withColumnRenamed("doc_ids", "doc_id")
 
-    classes = packed.groupBy("batch").applyInArrow(_prefixes(similarity), "class binary, size int, own int, prefix array<long>, shared array<long>")
+    classes = packed.groupBy("batch").applyInArrow(_prefixes(similarity), "class binary, group binary, size int, own int, prefix array<long>, shared array<long>")
     classes = stored(classes.dropDuplicates(["class"]), "prefixes")
     groups = _similar_classes(classes, similarity)
 
@@ -189,12 +190,19 @@ def jaccard_components(documents: DataFrame, similarity: int = SIMILARITY, shing
 
 
 def _similar_classes(classes: DataFrame, similarity: int) -> DataFrame:
-    """Connected groups of similar classes, as ``item, root``."""
-    grouped = classes.groupBy("size", "own", "prefix").agg(F.min("class").alias("group"), F.collect_list("class").alias("members"))
-    # The place of a shingle in a class's order bounds how many shingles two classes can still share.
-    postings = grouped.select("size", "own", "members", F.posexplode("prefix").alias("place", "key"))
+    """Connected components of similar classes, as ``item, root``.
+
+    The index holds each group once for each shingle of its prefix, however many classes are in it. Size and place
+    are the same for all of a group, so pairs of groups are filtered before any class is looked at. At first
+    only the hub of each shingle, one class of its first group, meets the classes of the other groups. Groups that
+    this leaves in different components are then paired with each other, and their classes compared across components.
+    """
+    groups = classes.groupBy("group").agg(*(F.first(name).alias(name) for name in ("size", "own", "prefix")), F.min("class").alias("leader"), F.count("*").alias("members"))
+    # The place of a shingle in a set's order bounds how many shingles two sets can still share.
+    postings = groups.select("group", "leader", "members", "size", "own", F.posexplode("prefix").alias("place", "key"))
     info = F.struct((F.col("own") / F.col("size")).alias("own"), "size", (F.col("size") - F.col("own") - F.col("place")).alias("left"))
-    postings = postings.select("key", "members", info.alias("info")).select("key", F.explode("members").alias("item"), "info")
+    postings = postings.select("key", "group", "leader", "members", info.alias("info"))
+    members = classes.select("group", "class")
 
     def enough(common: Column, one: Column, other: Column) -> Column:
         return 100 * common >= similarity * (one + other - common)
@@ -207,7 +215,27 @@ def _similar_classes(classes: DataFrame, similarity: int) -> DataFrame:
         pairs = pairs.join(sets.toDF("a", "a_size", "a_shared"), "a").join(sets.toDF("b", "b_size", "b_shared"), "b")
         return pairs.where(enough(F.size(F.array_intersect("a_shared", "b_shared")), F.col("a_size"), F.col("b_size"))).select("a", "b")
 
-    return linked_groups(postings, may_link, verify)
+    def ordered(one: str, other: str) -> tuple[Column, Column]:
+        return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+    hubs = postings.groupBy("key").agg(F.min(F.struct("info", "leader")).alias("hub"), F.sum("members").alias("classes")).where("classes > 1")
+    met = postings.join(hubs, "key").where(may_link(F.col("info"), F.col("hub.info")) & ((F.col("leader") != F.col("hub.leader")) | (F.col("members") > 1)))
+    met = met.select("group", F.col("hub.leader").alias("hub")).distinct()
+    linked = connected(verify(met.join(members, "group").where("class <> hub").select(*ordered("class", "hub")).distinct()))
+
+    rooted = members.join(linked.withColumnRenamed("item", "class"), "class", "left").select("group", "class", F.coalesce("root", "class").alias("root"))
+    spans = rooted.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    spread = postings.select("key", "group", "info").join(spans, "group")
+    apart = spread.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least <> most").select("key")
+    spread = stored(spread.join(apart, "key"), "postings")
+    other = spread.select("key", *(F.col(name).alias(f"other_{name}") for name in ("group", "info", "low", "high")))
+    split = F.least("low", "other_low") != F.greatest("high", "other_high")
+    pairs = spread.join(other, "key").where((F.col("group") <= F.col("other_group")) & split & may_link(F.col("info"), F.col("other_info"))).select("group", "other_group").distinct()
+    pairs = pairs.join(rooted, "group").join(rooted.toDF("other_group", "other_class", "other_root"), "other_group").where("root <> other_root")
+    rest = stored(verify(pairs.select(*ordered("class", "other_class")).distinct()), "links")
+    if rest.isEmpty():
+        return linked
+    return connected(linked.select(F.col("item").alias("a"), F.col("root").alias("b")).unionByName(rest))
 
 
 def first_of_each_component(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
