@@ -476,3 +476,41 @@ FROM runs GROUP BY ticker, basis_date, run
 """)
 DUCKDB_SQL["leaders_backtest"] = LEADERS_BACKTEST_SQL
 DUCKDB_SQL["crossover_positions"] = CROSSOVER_POSITIONS_SQL
+COMPACT_BRONZE_SQL = _daily() + """
+, firsts AS (
+  SELECT *, concat_ws('|', coalesce(CAST(open AS VARCHAR), '-'), coalesce(CAST(high AS VARCHAR), '-'), coalesce(CAST(low AS VARCHAR), '-'),
+                      coalesce(CAST(close AS VARCHAR), '-'), coalesce(CAST(volume AS VARCHAR), '-')) AS bar
+  FROM bronze WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, date, snapshot_date ORDER BY pos) = 1),
+changes AS (SELECT *, lag(bar) OVER w IS DISTINCT FROM bar AS changed FROM firsts WINDOW w AS (PARTITION BY ticker, date ORDER BY snapshot_date)),
+numbered AS (SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY ticker, date ORDER BY snapshot_date) AS INT) AS version FROM changes),
+sized AS (SELECT *, count(*) OVER (PARTITION BY ticker, date, version) AS snapshots FROM numbered)
+SELECT ticker, date, version, open, high, low, close, volume, ingested_at, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER (PARTITION BY ticker, date ORDER BY version) AS valid_to, snapshots
+FROM sized WHERE changed
+"""
+VOLATILITY_FORECAST_SQL = _rebased("""
+, monthly AS (
+  SELECT ticker, date_trunc('month', date) AS m, count(*) AS n, stddev_samp(daily_return) AS v
+  FROM rebased WHERE daily_return IS NOT NULL GROUP BY ALL HAVING count(*) > 1),
+latest AS (SELECT DISTINCT m FROM monthly ORDER BY m DESC LIMIT 12),
+wanted AS (SELECT m FROM latest UNION SELECT max(m) + INTERVAL 1 MONTH FROM latest)
+SELECT p.ticker, strftime(w.m, '%Y-%m') AS year_month, p.v AS previous,
+       sum(h.v * h.n * pow(0.8, date_diff('month', h.m, w.m))) / sum(h.n * pow(0.8, date_diff('month', h.m, w.m))) AS forecast, any_value(a.v) AS actual
+FROM wanted w JOIN monthly p ON p.m = w.m - INTERVAL 1 MONTH
+JOIN monthly h ON h.ticker = p.ticker AND h.m < w.m AND h.m >= w.m - INTERVAL 36 MONTH
+LEFT JOIN monthly a ON a.ticker = p.ticker AND a.m = w.m
+GROUP BY p.ticker, w.m, p.v
+""")
+RELATED_TICKERS_SQL = _rebased("""
+, returns AS MATERIALIZED (SELECT ticker, date, daily_return AS r FROM rebased WHERE daily_return IS NOT NULL),
+pairs AS (
+  SELECT a.ticker, b.ticker AS other_ticker, count(*) AS days, corr(a.r, b.r) AS correlation
+  FROM returns a JOIN returns b ON a.date = b.date AND a.ticker <> b.ticker
+  GROUP BY ALL HAVING count(*) >= 250 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, other_ticker) AS INT) AS rank, other_ticker, days, correlation
+FROM pairs QUALIFY rank <= 10
+""")
+DUCKDB_SQL["compact_bronze"] = COMPACT_BRONZE_SQL
+DUCKDB_SQL["volatility_forecast"] = VOLATILITY_FORECAST_SQL
+DUCKDB_SQL["related_tickers"] = RELATED_TICKERS_SQL

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import backtests, clean, gaps, monthly, rebase, reconcile, reports, resample, risk, seams, series, snapshots, trades, watchlist
+from barsmith.operators import backtests, clean, forecasts, gaps, monthly, rebase, reconcile, related, reports, resample, risk, seams, series, snapshots, trades, versions, watchlist
 from barsmith.plans import incremental, medallion
 from barsmith.session import configure_session, stored, table_path, work_dir
 from barsmith.sources import landed, snapshot_files
@@ -109,6 +109,13 @@ def silver_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_silver(spark, layers.silver)
 
 
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bronze with one row for each version of a bar, and stored silver built from it alone; returns the former."""
+    compacted = stored(versions.bar_versions(daily_bronze(spark, tables_dir)), "compact-bronze")
+    store.restore_silver(spark, clean.silver_prices(versions.first_versions(compacted)), Layers(work_dir(spark, "silver")).silver)
+    return compacted
+
+
 def silver_intraday_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean 5-minute silver bars in UTC wall-clock time with bar-to-bar returns."""
     return intraday_silver(spark, tables_dir)
@@ -334,6 +341,16 @@ def crossover_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtests.crossover_positions(stored(rebased_prices(spark, tables_dir), "rebased-prices"))
 
 
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's volatility forecast for the coming month and, to judge by, for the last twelve."""
+    return forecasts.volatility_forecast(stored(rebased_prices(spark, tables_dir), "rebased-prices"))
+
+
+def related_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tickers that move most like each ticker, on at least 250 shared days."""
+    return related.related_tickers(stored(rebased_prices(spark, tables_dir), "rebased-prices"))
+
+
 def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days that a ticker's silver history skips, why, and whether a snapshot could fill them."""
     bronze = daily_bronze(spark, tables_dir)
