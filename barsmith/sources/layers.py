@@ -7,8 +7,8 @@ Layout below one root folder:
 - ``intraday_bronze/...``: the same for 5-minute fetches, kept apart from daily bronze.
 - ``silver/ticker=<symbol>/``: clean bars. A refresh replaces exactly the partitions of the
   tickers it processed, including those that end up empty, and leaves every other ticker alone.
-- ``gold/<table>/``: ``enriched_prices``, ``monthly_summary``, ``top_performers``, each replaced
-  whole.
+- ``gold/<table>.versions/<n>/``: ``enriched_prices``, ``monthly_summary``, ``top_performers``. Each
+  refresh writes a new version; readers take the newest complete one. Old versions stay.
 
 Every read declares its schema, so partition values are never type-inferred (``0700`` stays
 text). All writes go through Spark's commit protocol, so a lost executor only retries its tasks
@@ -19,6 +19,7 @@ before it.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,14 +166,34 @@ def restore_silver(spark: SparkSession, silver: DataFrame, path: str) -> None:
 # -- gold -----------------------------------------------------------------------------------
 
 
+def _gold_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of a gold table, complete or not, newest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.versions")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted((int(name) for name in names if re.fullmatch(r"\d+", name)), reverse=True)
+
+
+def gold_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of a gold table's newest complete version; a table stored without versions is its own oldest one."""
+    folders = [*(f"{path}.versions/{number}" for number in _gold_versions(spark, path)), path]
+    return next((folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")), None)
+
+
 def write_gold(df: DataFrame, path: str) -> None:
-    """Replace a gold table whole."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a gold table whole, at once, when all of it is written.
+
+    Until then, and if the write stops early, readers see the version before. One run writes at a time.
+    """
+    number = max(_gold_versions(df.sparkSession, path), default=0) + 1
+    # Spark adds the marker that readers look for as the last file.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{path}.versions/{number}")
 
 
 def read_gold(spark: SparkSession, layers: Layers, name: str) -> DataFrame:
     """A stored gold table; empty if it was never written."""
-    return _read(spark, layers.gold(name), schemas.GOLD_TABLES[name])
+    schema, folder = schemas.GOLD_TABLES[name], gold_folder(spark, layers.gold(name))
+    return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
 
 
 def publish_tables(spark: SparkSession, layers: Layers, database: str | None = None) -> dict[str, DataFrame]:
@@ -181,12 +202,13 @@ def publish_tables(spark: SparkSession, layers: Layers, database: str | None = N
     A missing gold table is skipped, leaving any older SQL table of that name in place. Tables
     are external: replacing one drops only its catalog entry, never the gold files. A table of that
     name which holds data of its own is not ours, and fails; publish into another ``database`` then.
+    A published table shows the version that it was made from until tables are published again.
     Returns the published tables by name; query them with ``spark.sql(text, args=...)``.
     """
     published = {}
     for name, schema in schemas.GOLD_TABLES.items():
-        path = layers.gold(name)
-        if not path_exists(spark, path):
+        path = gold_folder(spark, layers.gold(name))
+        if path is None:
             log.warning("gold table %s is missing; keeping any published table of that name", name)
             continue
         qualified = f"{database}.{name}" if database else name

@@ -131,3 +131,20 @@ def test_publishing_never_drops_a_table_with_data_of_its_own(spark, scratch_dir)
     with pytest.raises(ValueError, match="data of its own"):
         store.publish_tables(spark, layers, "own_tables")
     assert spark.table("own_tables.top_performers").count() == 1
+
+
+def test_gold_write_that_stops_early_leaves_the_table_readable(spark, scratch_dir):
+    layers = Layers(scratch_dir)
+    path = layers.gold("monthly_summary")
+    row = spark.createDataFrame([("AAA",)], "ticker STRING")
+    # A table stored without versions, as by other tools, counts as the oldest version.
+    row.write.parquet(path)
+    assert [r["ticker"] for r in store.read_gold(spark, layers, "monthly_summary").collect()] == ["AAA"]
+    failing = spark.range(8, numPartitions=8).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stopped"))).otherwise("BBB").alias("ticker"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write_gold(failing, path)
+    assert [r["ticker"] for r in store.read_gold(spark, layers, "monthly_summary").collect()] == ["AAA"]
+    before = store.read_gold(spark, layers, "monthly_summary")
+    store.write_gold(before.select(F.concat("ticker", F.lit("2")).alias("ticker")), path)
+    assert [r["ticker"] for r in store.read_gold(spark, layers, "monthly_summary").collect()] == ["AAA2"]
+    assert [r["ticker"] for r in before.collect()] == ["AAA"]  # a reader of the old version goes on
