@@ -2,9 +2,9 @@
 
 Every previous word is a restaurant whose dishes are the words that follow it, and all of them share
 one parent restaurant over single words. A follower's occurrences sit at tables; each table is one
-customer of the parent. How many tables a follower has is drawn by Gibbs sampling: from its
-conditional distribution given the tables of all others and the parent's probability of the word.
-Several draws are averaged, in the counts that reach the parent as in the predictive probabilities.
+customer of the parent, where customers sit at tables too. How many tables a dish has is drawn by Gibbs
+sampling, in the parent as in all others: each sweep draws every dish anew, given what the sweep before
+left. Several chains run side by side, and the probabilities that they give a word are averaged.
 
 Documents are packed into batches of word codes, written once. To learn what the corpus holds, each
 batch sends its distinct words and word pairs to buckets by hash, and gets their totals back. So a
@@ -14,6 +14,7 @@ very common pair costs one entry for each batch, and no table of all words is he
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ BATCH_TOKENS = 2_000_000
 BUCKET_ENTRIES = 3_000_000
 DISCOUNT, STRENGTH = 0.8, 2.0  # of restaurants by previous word
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.1, 1.0
-DRAWS = 4
-_EXACT = 50  # customers whose tables are drawn at once; more are seated in growing blocks
+DRAWS = 4  # chains, each of which gives one draw
+SWEEPS = 2
+_EXACT = 50  # customers up to which the distribution of tables is listed in full
+_AT_ONCE = 200_000  # word pairs whose tables are drawn together, which bounds memory
 _END = np.uint64(1)  # stands for the end of a text, and before its first word
 _FIRST, _SECOND = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -45,6 +48,13 @@ def _wide(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
+    return values[starts], np.diff(starts, append=len(values))
+
+
 _BATCH = "batch long, doc_ids array<long>, trains array<boolean>, sizes array<int>, words binary, codes binary"
 _ASKED = "batch long, kind int, bucket int, keys binary, values binary"
 
@@ -82,65 +92,85 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Batch:
     """One batch of texts, with its distinct word pairs."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, buckets: int):
         self.number, self.doc_ids, self.sizes = row["batch"], row["doc_ids"], np.array(row["sizes"])
-        self.words, self.codes = np.frombuffer(row["words"], np.uint64), _wide(row["codes"], 4).astype(np.int64)
-        self.trains = np.repeat(np.array(row["trains"], bool), self.sizes)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.end = int(np.nonzero(self.words == _END)[0][0])
-        before = np.roll(self.codes, 1)
-        before[self.starts] = self.end
-        keys = mixed(self.words[before] * _FIRST + self.words[self.codes] * _SECOND)
-        self.pairs, first, self.pair_of = np.unique(keys, return_index=True, return_inverse=True)
-        self.contexts, self.followers = before[first], self.codes[first]
-        self.word_counts = np.bincount(self.codes, self.trains, len(self.words)).astype(np.int64)
-        self.pair_counts = np.bincount(self.pair_of, self.trains, len(self.pairs)).astype(np.int64)
-
-    def ask(self, kind: int, keys: np.ndarray, buckets: int, *values: tuple[np.ndarray, int]) -> Iterator[dict]:
-        for bucket, rows in by_bucket(keys, buckets):
-            yield {"batch": self.number, "kind": kind, "bucket": bucket, "keys": _thin(keys[rows] // np.uint64(buckets), 6), "values": b"".join(_thin(value[rows], width) for value, width in values)}
-
-    def answers(self, rows: list[dict], kind: int, keys: np.ndarray, buckets: int, widths: tuple[int, ...]) -> list[np.ndarray]:
+        self.words, self.codes = np.frombuffer(row["words"], np.uint64), _wide(row["codes"], 4).astype(np.int32)
+        self.learnt, self.starts = np.array(row["trains"], bool), np.cumsum(self.sizes) - self.sizes
+        self.spots = np.roll(self.codes, 1).astype(np.int64)
+        self.spots[self.starts] = np.flatnonzero(self.words == _END)[0]
+        self.spots = self.spots << 32 | self.codes  # each word with the one before it
+        self.distinct, _ = _counted(self.spots)
+        self.contexts, self.followers = (self.distinct >> 32).astype(np.int32), self.distinct.astype(np.int32)
+        self.pairs = mixed((self.words * _FIRST)[self.contexts] + (self.words * _SECOND)[self.followers])
+        self.word_parts, self.pair_parts = list(by_bucket(self.words, buckets)), list(by_bucket(self.pairs, buckets))
+        self.buckets = np.uint64(buckets)
+
+    def ask_counts(self) -> Iterator[dict]:
+        """How often this batch has each word and each pair in documents to learn from."""
+        trains = np.repeat(self.learnt, self.sizes)
+        learnt, counts = _counted(self.spots[trains])
+        pair_counts = np.zeros(len(self.pairs), np.int64)
+        pair_counts[np.searchsorted(self.distinct, learnt)] = counts
+        yield from self.ask(WORD, np.bincount(self.codes[trains], minlength=len(self.words)))
+        yield from self.ask(PAIR, pair_counts)
+
+    def ask(self, kind: int, *values: np.ndarray) -> Iterator[dict]:
+        keys, parts = (self.pairs, self.pair_parts) if kind == PAIR else (self.words, self.word_parts)
+        for bucket, rows in parts:
+            yield {"batch": self.number, "kind": kind, "bucket": bucket, "keys": _thin(keys[rows] // self.buckets, 6), "values": _thin(np.concatenate([value[rows] for value in values]), _WIDTH)}
+
+    def answer(self, rows: list[dict], kind: int, column: int = 0, columns: int = 1) -> np.ndarray:
+        """One of the columns of totals that came back for all words or pairs."""
         found = {row["bucket"]: row["values"] for row in rows if row["kind"] == kind}
-        out = [np.zeros(len(keys), np.int64) for _ in widths]
-        for bucket, places in by_bucket(keys, buckets):
-            at = 0
-            for column, width in zip(out, widths):
-                column[places] = _wide(found[bucket][at: at + width * len(places)], width)
-                at += width * len(places)
+        parts = self.pair_parts if kind == PAIR else self.word_parts
+        out = np.zeros(len(self.pairs if kind == PAIR else self.words), np.int64)
+        for bucket, places in parts:
+            out[places] = _wide(np.frombuffer(found[bucket], np.uint8).reshape(_WIDTH, columns, -1)[:, column].tobytes(), _WIDTH)
         return out
 
 
-WORD, PAIR, TABLES, TOTALS = range(4)
-_WIDTHS = {WORD: (5,), PAIR: (5,), TABLES: (6, 6, 6)}  # bytes of each total: counts, or tables and customers
-
-
-def _summed(group: pa.Table) -> pa.Table:
-    """Totals of every key in one bucket, sent back to each batch that asked; and totals of the bucket."""
-    kind = group["kind"][0].as_py()
-    widths = _WIDTHS[kind]
-    asked = group.to_pylist()
-    keys = [_wide(row["keys"], 6) for row in asked]
-    sizes = [len(x) for x in keys]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals, start = [], [0] * len(asked)
-    for width in widths:
-        values = np.concatenate([_wide(row["values"][at: at + width * size], width) for row, at, size in zip(asked, start, sizes)])
-        start = [at + width * size for at, size in zip(start, sizes)]
-        totals.append(np.bincount(place, values).astype(np.int64))
-    cuts = np.cumsum([0, *sizes])
-    rows = [row | {"keys": b"", "values": b"".join(_thin(total[place[a:b]], width) for total, width in zip(totals, widths))} for row, a, b in zip(asked, cuts, cuts[1:])]
-    summary = np.array([totals[0].sum(), np.count_nonzero(totals[0])], np.int64)
-    rows.append({"batch": -1, "kind": TOTALS + kind, "bucket": asked[0]["bucket"], "keys": b"", "values": summary.tobytes()})
-    return pa.Table.from_pylist(rows, group.schema)
+WORD, PAIR, TABLES = range(3)  # of the tables, each sweep has its own kind
+_WIDTH = 6  # bytes of every number that is sent
 
 
-def _totals(answers: DataFrame, kind: int) -> np.ndarray:
-    """Sum and number of the keys that are not 0, over all buckets."""
-    rows = answers.where((F.col("batch") == -1) & (F.col("kind") == TOTALS + kind)).select("values").collect()
-    return np.sum([np.frombuffer(row[0], np.int64) for row in rows], axis=0) if rows else np.zeros(2, np.int64)
+def _summed(seat_parent: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Totals of every key in one bucket, sent back to each batch that asked; and totals of the bucket.
 
+    Of the batches that hold a word pair, one is told that it owns the pair. Totals of tables are
+    customers of the parent, which are seated here, where every word is met once.
+    """
 
+    def summed(group: pa.Table) -> pa.Table:
+        kind = group["kind"][0].as_py()
+        asked = group.to_pylist()
+        keys = [_wide(row["keys"], 6) for row in asked]
+        cuts = np.cumsum([0, *map(len, keys)])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sent = [_wide(row["values"], _WIDTH).reshape(-1, len(own)) for row, own in zip(asked, keys)]
+        totals = [np.bincount(place, np.concatenate(values), len(distinct)).astype(np.int64) for values in zip(*sent)]
+        if kind >= TABLES:
+            totals += [seat_parent(distinct, followed, chain) for chain, followed in enumerate(totals[::2])]
+        answers = [total[place] for total in totals]
+        if kind == PAIR:
+            owner = np.empty(len(distinct), np.int64)
+            owner[place] = np.arange(len(place))
+            answers[0] *= 2
+            answers[0][owner] += 1
+        rows = [row | {"keys": b"", "values": _thin(np.concatenate([answer[a:b] for answer in answers]), _WIDTH)} for row, a, b in zip(asked, cuts, cuts[1:])]
+        summary = np.array([[total.sum(), np.count_nonzero(total)] for total in totals], np.int64)
+        rows.append({"batch": -1, "kind": kind, "bucket": asked[0]["bucket"], "keys": b"", "values": summary.tobytes()})
+        return pa.Table.from_pylist(rows, group.schema)
+
+    return summed
+
+
+def _totals(answers: DataFrame, kind: int, columns: int) -> np.ndarray:
+    """Sum of each column and number of the keys that are not 0 in it, over all buckets."""
+    rows = answers.where((F.col("batch") == -1) & (F.col("kind") == kind)).select("values").collect()
+    return np.sum([np.zeros((columns, 2), np.int64), *(np.frombuffer(row[0], np.int64).reshape(-1, 2) for row in rows)], axis=0)
+
+
+@lru_cache
 def _seatings(discount: float) -> np.ndarray:
     """Logs of the weights of all ways to seat c customers of one dish at t tables (generalised Stirling numbers)."""
     logs = np.full((_EXACT + 1, _EXACT + 2), -np.inf)
@@ -152,40 +182,71 @@ def _seatings(discount: float) -> np.ndarray:
     return logs
 
 
-def mean_tables(keys: np.ndarray, customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, discount: float, strength: float, draws: int) -> np.ndarray:
-    """The mean of some Gibbs draws of the number of tables of each dish.
+def _chances(keys: np.ndarray, number: int) -> np.ndarray:
+    """Random numbers between 0 and 1 that come from the keys, so every batch that holds a key draws the same."""
+    return ((mixed(keys + np.uint64(number * int(_FIRST) % 2**64)) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+
+
+def _normal(keys: np.ndarray, number: int) -> np.ndarray:
+    return np.sqrt(-2 * np.log(_chances(keys, number))) * np.cos(2 * np.pi * _chances(keys, number + 1))
+
 
-    ``parent`` is the parent's probability of the dish, ``tables`` how many the restaurant has. The
-    random numbers come from the keys, so every batch that holds a dish draws the same.
+def _gamma(keys: np.ndarray, shape: np.ndarray, number: int) -> np.ndarray:
+    """Gamma variables, as cubes of normal ones (Wilson and Hilferty)."""
+    return shape * np.maximum(1 - 1 / (9 * shape) + _normal(keys, number) / (3 * np.sqrt(shape)), 1e-3) ** 3
+
+
+def _poisson(keys: np.ndarray, mean: np.ndarray, number: int) -> np.ndarray:
+    normal = _normal(keys, number)
+    out = np.maximum(np.rint(mean + np.sqrt(mean) * normal + (normal**2 - 1) / 6), 0)
+    rows = np.flatnonzero(mean < 30)
+    chance, term, count = _chances(keys[rows], number), np.exp(-mean[rows]), 0
+    out[rows] = 0
+    while len(rows) and count < 150:
+        chance = chance - term
+        more = chance > 0
+        rows, chance, term, count = rows[more], chance[more], term[more], count + 1
+        out[rows] = count
+        term = term * mean[rows] / count
+    return out
+
+
+def drawn_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount: float, number: int) -> np.ndarray:
+    """A draw of the number of tables of each dish, where each table multiplies the weight of a seating by ``weight``.
+
+    Up to 50 customers are seated by the exact distribution. For more, its two limits are drawn from. If
+    tables are few, one holds most customers: then the count is that of 50 customers at a smaller weight plus a
+    Poisson variable. If they are many, the count is normal.
     """
-    several = np.nonzero(customers > 1)[0]
-    chances = [(mixed(keys[several] + np.uint64(draw * int(_FIRST) % 2**64)) >> np.uint64(11)).astype(float) / 2**53 for draw in range(1, draws + 1)]
-    out = np.minimum(customers, 1).astype(float)
-    customers, parent, tables = customers[several], parent[several], tables[several]
-    drawn = np.ones((draws, len(several)))
-    logs = _seatings(discount)
-    small = np.minimum(customers, _EXACT)
-    order = np.argsort(small, kind="stable")
+    out = np.minimum(customers, 1)
+    several = np.flatnonzero(customers > 1)
+    keys, customers, weight = keys[several], customers[several], weight[several]
+    chance, small, near = _chances(keys, number), np.minimum(customers, _EXACT), weight.copy()
+    many = np.flatnonzero(customers > _EXACT)
+    shift = (3 * discount + 1) / 2
+    near[many] *= ((customers[many] - shift) / (_EXACT - shift)) ** -discount
+    drawn, logs = np.ones(len(several)), _seatings(discount)
+    order = np.argsort(small.astype(np.uint8), kind="stable")
     cuts = np.searchsorted(small[order], np.arange(2, _EXACT + 2))
     for c, first, last in zip(range(2, _EXACT + 1), cuts, cuts[1:]):
         rows = order[first:last]
         if len(rows):
-            t = np.arange(1, c + 1)
-            opened = np.cumsum(np.log(strength + discount * (tables[rows, None] + t - 1)), axis=1)
-            weights = logs[c, 1: c + 1] + t * np.log(parent[rows, None]) + opened
-            weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
-            for draw, chance in enumerate(chances):
-                drawn[draw, rows] = 1 + np.minimum((weights < chance[rows, None] * weights[:, -1:]).sum(axis=1), c - 1)
-    many = np.nonzero(customers > _EXACT)[0]
-    for draw, chance in enumerate(chances):
-        rows, seated = many, np.full(len(many), float(_EXACT))
-        while len(rows):
-            block = np.minimum(np.ceil(seated * 0.25), customers[rows] - seated)
-            new = (strength + discount * tables[rows]) * parent[rows]
-            drawn[draw, rows] += np.floor(block * new / (seated - discount * drawn[draw, rows] + new) + chance[rows])
-            seated = seated + block
-            rows, seated = rows[seated < customers[rows]], seated[seated < customers[rows]]
-    out[several] = drawn.mean(axis=0)
+            weights = logs[c, 1: c + 1, None] + np.arange(1, c + 1)[:, None] * np.log(near[rows])
+            weights = np.cumsum(np.exp(weights - weights.max(axis=0)), axis=0)
+            drawn[rows] = 1 + np.minimum((weights < chance[rows] * weights[-1]).sum(axis=0), c - 1)
+    drawn[many] += _poisson(keys[many], (weight[many] - near[many]) / discount, number + 1)
+    rows = many[5 * weight[many] > 2 * customers[many]]
+    if len(rows):
+        a, c = weight[rows], customers[rows]
+        low, high = np.zeros(len(rows)), np.ones(len(rows))
+        for _ in range(50):  # tables of a size that is cut off so that c customers are expected
+            z = (low + high) / 2
+            over = a * z * (1 - z) ** (discount - 1) > c
+            low, high = np.where(over, low, z), np.where(over, z, high)
+        mean = a * (1 - (1 - z) ** discount) / discount
+        spread = mean - c / (1 + z * (1 - discount) / (1 - z))
+        drawn[rows] = np.rint(mean + np.sqrt(np.maximum(spread, 0)) * _normal(keys[rows], number + 3))
+    out[several] = np.clip(drawn, 1, customers)
     return out
 
 
@@ -206,53 +267,81 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
     def counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for row in range(len(part)):
-                batch = Batch(part.slice(row, 1).to_pylist()[0])
-                yield pa.RecordBatch.from_pylist([*batch.ask(WORD, batch.words, buckets, (batch.word_counts, 5)), *batch.ask(PAIR, batch.pairs, buckets, (batch.pair_counts, 5))], schema)
-
-    counted = stored(batches.mapInArrow(counts, _ASKED).groupBy("kind", "bucket").applyInArrow(_summed, _ASKED), "counts")
-    n_tokens, n_words = (int(x) for x in _totals(counted, WORD))
-
-    def seated(batch: Batch, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts of words and pairs, and mean tables of pairs, given rough tables of their restaurants."""
-        words, = batch.answers(answers, WORD, batch.words, buckets, _WIDTHS[WORD])
-        pairs, = batch.answers(answers, PAIR, batch.pairs, buckets, _WIDTHS[PAIR])
-        parent = (words[batch.followers] + 0.1) / (n_tokens + 0.1 * (n_words + 1))
-        tables = words[batch.contexts] ** 0.8
-        return words, pairs, mean_tables(batch.pairs, pairs, parent, tables, DISCOUNT, STRENGTH, draws)
+                batch = Batch(part.slice(row, 1).to_pylist()[0], buckets)
+                yield pa.RecordBatch.from_pylist(list(batch.ask_counts()), schema)
 
     def by_batch(answers: DataFrame, work: Callable[[Batch, list[dict]], list[dict]], kind: str, out: pa.Schema) -> DataFrame:
         def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(work(Batch(left.to_pylist()[0]), right.to_pylist()) if len(left) else [], out)
+            return pa.Table.from_pylist(work(Batch(left.to_pylist()[0], buckets), right.to_pylist()) if len(left) else [], out)
 
         return batches.groupBy("batch").cogroup(answers.where("batch >= 0").groupBy("batch")).applyInArrow(joined, kind)
 
-    def ask_tables(batch: Batch, answers: list[dict]) -> list[dict]:
-        """This batch's part of the tables of all words as followers and as contexts, in thousandths."""
-        _, pairs, tables = seated(batch, answers)
-        part = 1000 * tables * batch.pair_counts / np.maximum(pairs, 1)
-        size = len(batch.words)
-        values = np.bincount(batch.followers, part, size), np.bincount(batch.contexts, part, size), np.bincount(batch.contexts, batch.pair_counts, size)
-        return list(batch.ask(TABLES, batch.words, buckets, *((np.rint(value).astype(np.int64), 6) for value in values)))
-
-    asked = by_batch(counted, ask_tables, _ASKED, schema)
-    tabled = stored(asked.groupBy("kind", "bucket").applyInArrow(_summed, _ASKED), "tables")
-    parent_customers, parent_dishes = _totals(tabled, TABLES) / np.array([1000, 1])
-
-    def score(batch: Batch, answers: list[dict]) -> list[dict]:
-        words, pairs, tables = seated(batch, answers)
-        followed, opened, customers = batch.answers(answers, TABLES, batch.words, buckets, _WIDTHS[TABLES])
-        even = 1 / (n_words + 1)
-        discount, strength = PARENT_DISCOUNT, PARENT_STRENGTH
-        parent_tables = np.minimum(followed / 1000, 1)  # with so small a discount nearly every word has one table
-        parent = (followed / 1000 - discount * parent_tables + (strength + discount * parent_dishes) * even) / (strength + parent_customers)
-        own = np.maximum(pairs - DISCOUNT * tables, 0) / (STRENGTH + customers[batch.contexts])
-        rest = (STRENGTH + DISCOUNT * opened[batch.contexts] / 1000) / (STRENGTH + customers[batch.contexts])
-        model = np.log10(own + rest * parent[batch.followers])[batch.pair_of]
+    def summed(asked: DataFrame, name: str, seat_parent=None) -> DataFrame:
+        return stored(asked.groupBy("kind", "bucket").applyInArrow(_summed(seat_parent), _ASKED), name)
+
+    counted = summed(batches.mapInArrow(counts, _ASKED), "counts")
+    (n_tokens, n_words), = _totals(counted, WORD, 1).tolist()
+    even = 1 / (n_words + 1)
+    parents: list[np.ndarray] = []  # after each sweep, customers and tables of the parent in each chain
+
+    def restaurants(batch: Batch, found: list[dict], words: np.ndarray, sweeps: int, chain: int) -> tuple[np.ndarray, np.ndarray]:
+        """The parent's probability of each word, and the tables of its own restaurant, after some sweeps."""
+        if not sweeps:
+            return (words + 0.1) / (n_tokens + 0.1 * (n_words + 1)), words**0.8
+        followed, opened, seated = (batch.answer(found, TABLES + sweeps - 1, column, 3 * draws) for column in (2 * chain, 2 * chain + 1, 2 * draws + chain))
+        customers, tables = parents[sweeps - 1][chain]
+        new = (PARENT_STRENGTH + PARENT_DISCOUNT * tables) * even
+        return (followed - PARENT_DISCOUNT * seated + new) / (PARENT_STRENGTH + customers), opened
+
+    def seated(batch: Batch, rows: np.ndarray, pairs: np.ndarray, state: tuple[np.ndarray, np.ndarray], sweep: int, chain: int) -> np.ndarray:
+        """One draw of the tables of some pairs, given the state that the sweep before left.
+
+        The weight of a new table depends on all tables of its restaurant. Given a gamma variable for
+        each restaurant it doesn't, so all pairs are drawn at once.
+        """
+        parent, opened = state
+        number = 10 * (sweep * draws + chain) + 1
+        open_weight = DISCOUNT * _gamma(batch.words, opened + STRENGTH / DISCOUNT, number)
+        parts = np.split(rows, range(_AT_ONCE, len(rows), _AT_ONCE))
+        return np.concatenate([drawn_tables(batch.pairs[part], pairs[part], open_weight[batch.contexts[part]] * parent[batch.followers[part]], DISCOUNT, number + 2) for part in parts])
+
+    answers = counted
+    for sweep in range(SWEEPS):
+        def ask_tables(batch: Batch, found: list[dict], sweep: int = sweep) -> list[dict]:
+            """Tables of the pairs that this batch owns, by follower and by restaurant."""
+            words, pairs = batch.answer(found, WORD), batch.answer(found, PAIR)
+            own = np.flatnonzero((pairs & 1 == 1) & (pairs > 1))
+            values = []
+            for chain in range(draws):
+                tables = seated(batch, own, pairs >> 1, restaurants(batch, found, words, sweep, chain), sweep, chain)
+                values += [np.bincount(side[own], tables, len(batch.words)).astype(np.int64) for side in (batch.followers, batch.contexts)]
+            return list(batch.ask(TABLES + sweep, *values))
+
+        before = [tables for _, tables in parents[-1]] if parents else [n_words] * draws
+
+        def seat_parent(keys: np.ndarray, customers: np.ndarray, chain: int, sweep: int = sweep, before: list = before) -> np.ndarray:
+            number = 10 * (sweep * draws + chain) + 7
+            opened = _gamma(np.zeros(1, np.uint64), np.array([before[chain] + PARENT_STRENGTH / PARENT_DISCOUNT]), number)
+            return drawn_tables(keys, customers, np.full(len(keys), PARENT_DISCOUNT * opened[0] * even), PARENT_DISCOUNT, number + 2)
+
+        tabled = summed(by_batch(answers, ask_tables, _ASKED, schema), "tables", seat_parent)
+        sums = _totals(tabled, TABLES + sweep, 3 * draws)[:, 0]
+        parents.append(np.stack([sums[: 2 * draws: 2], sums[2 * draws:]], axis=1))
+        answers = counted.unionByName(tabled) if sweep < SWEEPS - 1 else answers.unionByName(tabled)
+
+    def score(batch: Batch, found: list[dict]) -> list[dict]:
+        words, pairs = batch.answer(found, WORD), batch.answer(found, PAIR) >> 1
+        customers, every = words[batch.contexts], np.arange(len(pairs))
+        likely = np.zeros(len(pairs))
+        for chain in range(draws):
+            tables = seated(batch, every, pairs, restaurants(batch, found, words, SWEEPS - 1, chain), SWEEPS - 1, chain)
+            parent, opened = restaurants(batch, found, words, SWEEPS, chain)
+            likely += (pairs - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[batch.contexts]) * parent[batch.followers]) / (STRENGTH + customers)
+        model = np.log10(likely / draws)[np.searchsorted(batch.distinct, batch.spots)]
         base = np.log10((words + 0.1) / (n_tokens + 0.1 * (n_words + 1)))[batch.codes]
         sums = (np.add.reduceat(column, batch.starts) for column in ((words > 0)[batch.codes].astype(np.int64), base, model))
-        trains = batch.trains[batch.starts]
         return [{"doc_id": i, "trains": bool(t), "n_tokens": int(n), "n_known": int(k), "train_tokens": n_tokens, "base_score": float(b), "score": float(s)}
-                for i, t, n, k, b, s in zip(batch.doc_ids, trains, batch.sizes, *sums)]
+                for i, t, n, k, b, s in zip(batch.doc_ids, batch.learnt, batch.sizes, *sums)]
 
     out = pa.schema([("doc_id", pa.int64()), ("trains", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return by_batch(counted.unionByName(tabled), score, "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double", out)
+    return by_batch(answers, score, "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double", out)
