@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import linked_groups
@@ -183,12 +183,16 @@ def similar_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: i
     return linked_groups(postings, may_link, verify)
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, doc_id: str = "doc_id", text: str = "text", alike: DataFrame | None = None) -> DataFrame:
     """Each document as struct ``row`` with its ``cleaned`` text and ``removed_lines``.
 
     The first line of a group, by document id and place, stays. Lines under 20 characters always
     stay. Texts without removed lines are unchanged, null ones included. Rows that repeat an id and
     text are treated as one document and stay repeated.
+
+    ``alike`` may name documents that are copies of others, as ``doc_id, component_id`` with the smallest
+    id of each group. Copies then lose the lines that their original loses, and keep those that they share with
+    it, so that they are still found as copies. No other document loses a line because a copy has it.
     """
     named = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     lines = stored(_split(named).where(F.col("chars") >= MIN_CHARS).drop("line").distinct(), "lines")
@@ -196,7 +200,17 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, doc_
     lines = lines.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
     at = F.struct("doc_id", "document", "place")
     firsts = lines.groupBy("root").agg(F.min(at).alias("first"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    repeated = lines.join(firsts, "root").where(~at.eqNullSafe(F.col("first")))
+    if alike is None:
+        repeated = lines.join(firsts, "root").where(~at.eqNullSafe(F.col("first")))
+    else:
+        copies = stored(alike.where("component_id <> doc_id").distinct(), "copies")
+        lines = lines.join(copies, "doc_id", "left")
+        copy = F.col("component_id").isNotNull()
+        firsts = lines.groupBy("root").agg(F.min(F.when(~copy, at)).alias("first"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+        again = F.col("place") > F.min("place").over(Window.partitionBy("root", "doc_id", "document"))
+        elsewhere = F.coalesce(F.col("first.doc_id") != F.col("component_id"), F.col("first").isNotNull())
+        lines = lines.join(firsts, "root").withColumn("goes", F.when(copy, again | elsewhere).otherwise(~at.eqNullSafe(F.col("first"))))
+        repeated = lines.where("goes")
     places = repeated.groupBy("document").agg(F.array_sort(F.collect_set("place")).alias("places"))
     rows = whole_rows(documents).withColumn("document", F.xxhash64(f"row.`{doc_id}`", F.col(f"row.`{text}`").cast("string")))
     rows = rows.join(places, "document", "left").withColumn("lines", F.when(F.col("places").isNotNull(), F.split(F.col(f"row.`{text}`"), "\n")))

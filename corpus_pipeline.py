@@ -26,11 +26,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that stand in earlier documents out of the texts.
 
-    Copies and near copies go first, while their texts are whole: cut down to what is new in them
-    they would no longer be found, and lines must not go because a document that is dropped has them.
+    Copies and near copies, found while their texts are whole, keep the lines that they share with their
+    original: cut down to what is new in them, the next stage would not find them. Lines don't go because
+    only a copy has them.
     """
-    docs = shingle_join.first_of_each_component(docs)
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    alike = shingle_join.jaccard_components(docs).select("doc_id", "component_id")
+    cleaned = line_dedup.remove_repeated_lines(docs, alike=alike)
     row = F.col("row").withField("text", F.col("cleaned"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("cleaned").cast(docs.schema["n_chars"].dataType))
@@ -38,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that is alike once the repeated lines around its text are gone."""
+    """Keep one document of each group of copies and near copies, compared without the repeated lines around their texts."""
     return shingle_join.first_of_each_component(docs)
 
 
