@@ -96,19 +96,24 @@ class Batch:
         self.number, self.doc_ids, self.sizes = row["batch"], row["doc_ids"], np.array(row["sizes"])
         self.words, self.codes = np.frombuffer(row["words"], np.uint64), _wide(row["codes"], 4).astype(np.int32)
         self.learnt, self.starts = np.array(row["trains"], bool), np.cumsum(self.sizes) - self.sizes
-        self.spots = np.roll(self.codes, 1).astype(np.int64)
-        self.spots[self.starts] = np.flatnonzero(self.words == _END)[0]
-        self.spots = self.spots << 32 | self.codes  # each word with the one before it
-        self.distinct, _ = _counted(self.spots)
+        self.distinct, _ = _counted(self.spots())
         self.contexts, self.followers = (self.distinct >> 32).astype(np.int32), self.distinct.astype(np.int32)
         self.pairs = mixed((self.words * _FIRST)[self.contexts] + (self.words * _SECOND)[self.followers])
         self.word_parts, self.pair_parts = list(by_bucket(self.words, buckets)), list(by_bucket(self.pairs, buckets))
         self.buckets = np.uint64(buckets)
 
+    def spots(self) -> np.ndarray:
+        """Each word with the one before it, made when needed, as these are the longest numbers of a batch."""
+        spots = np.roll(self.codes, 1).astype(np.int64)
+        spots[self.starts] = np.flatnonzero(self.words == _END)[0]
+        spots <<= 32
+        spots |= self.codes
+        return spots
+
     def ask_counts(self) -> Iterator[dict]:
         """How often this batch has each word and each pair in documents to learn from."""
         trains = np.repeat(self.learnt, self.sizes)
-        learnt, counts = _counted(self.spots[trains])
+        learnt, counts = _counted(self.spots()[trains])
         pair_counts = np.zeros(len(self.pairs), np.int64)
         pair_counts[np.searchsorted(self.distinct, learnt)] = counts
         yield from self.ask(WORD, np.bincount(self.codes[trains], minlength=len(self.words)))
@@ -125,12 +130,13 @@ class Batch:
         parts = self.pair_parts if kind == PAIR else self.word_parts
         out = np.zeros(len(self.pairs if kind == PAIR else self.words), np.int64)
         for bucket, places in parts:
-            out[places] = _wide(np.frombuffer(found[bucket], np.uint8).reshape(_WIDTH, columns, -1)[:, column].tobytes(), _WIDTH)
+            sent = np.frombuffer(found[bucket], np.uint8).reshape(-1, columns, len(places))
+            out[places] = _wide(sent[:, column].tobytes(), len(sent))
         return out
 
 
 WORD, PAIR, TABLES = range(3)  # of the tables, each sweep has its own kind
-_WIDTH = 6  # bytes of every number that is sent
+_WIDTH = 6  # bytes of every number that a batch sends
 
 
 def _summed(seat_parent: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
@@ -156,7 +162,9 @@ def _summed(seat_parent: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) ->
             owner[place] = np.arange(len(place))
             answers[0] *= 2
             answers[0][owner] += 1
-        rows = [row | {"keys": b"", "values": _thin(np.concatenate([answer[a:b] for answer in answers]), _WIDTH)} for row, a, b in zip(asked, cuts, cuts[1:])]
+        # A batch gets many answers at once, so these have only as many bytes as the largest total here needs.
+        width = max(1, -(-int(max(answer.max() for answer in answers)).bit_length() // 8))
+        rows = [row | {"keys": b"", "values": _thin(np.concatenate([answer[a:b] for answer in answers]), width)} for row, a, b in zip(asked, cuts, cuts[1:])]
         summary = np.array([[total.sum(), np.count_nonzero(total)] for total in totals], np.int64)
         rows.append({"batch": -1, "kind": kind, "bucket": asked[0]["bucket"], "keys": b"", "values": summary.tobytes()})
         return pa.Table.from_pylist(rows, group.schema)
@@ -272,7 +280,9 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
 
     def by_batch(answers: DataFrame, work: Callable[[Batch, list[dict]], list[dict]], kind: str, out: pa.Schema) -> DataFrame:
         def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(work(Batch(left.to_pylist()[0], buckets), right.to_pylist()) if len(left) else [], out)
+            # The answers are most of what a task holds, so they are read where they are, not copied.
+            found = [{"kind": kind.as_py(), "bucket": bucket.as_py(), "values": values.as_buffer()} for kind, bucket, values in zip(*(right[name] for name in ("kind", "bucket", "values")))]
+            return pa.Table.from_pylist(work(Batch(left.to_pylist()[0], buckets), found) if len(left) else [], out)
 
         return batches.groupBy("batch").cogroup(answers.where("batch >= 0").groupBy("batch")).applyInArrow(joined, kind)
 
@@ -293,8 +303,8 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
         new = (PARENT_STRENGTH + PARENT_DISCOUNT * tables) * even
         return (followed - PARENT_DISCOUNT * seated + new) / (PARENT_STRENGTH + customers), opened
 
-    def seated(batch: Batch, rows: np.ndarray, pairs: np.ndarray, state: tuple[np.ndarray, np.ndarray], sweep: int, chain: int) -> np.ndarray:
-        """One draw of the tables of some pairs, given the state that the sweep before left.
+    def seated(batch: Batch, rows: np.ndarray, pairs: np.ndarray, state: tuple[np.ndarray, np.ndarray], sweep: int, chain: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """One draw of the tables of some pairs, given the state that the sweep before left; some rows at a time, with their tables.
 
         The weight of a new table depends on all tables of its restaurant. Given a gamma variable for
         each restaurant it doesn't, so all pairs are drawn at once.
@@ -302,8 +312,8 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
         parent, opened = state
         number = 10 * (sweep * draws + chain) + 1
         open_weight = DISCOUNT * _gamma(batch.words, opened + STRENGTH / DISCOUNT, number)
-        parts = np.split(rows, range(_AT_ONCE, len(rows), _AT_ONCE))
-        return np.concatenate([drawn_tables(batch.pairs[part], pairs[part], open_weight[batch.contexts[part]] * parent[batch.followers[part]], DISCOUNT, number + 2) for part in parts])
+        for part in np.split(rows, range(_AT_ONCE, len(rows), _AT_ONCE)):
+            yield part, drawn_tables(batch.pairs[part], pairs[part], open_weight[batch.contexts[part]] * parent[batch.followers[part]], DISCOUNT, number + 2)
 
     answers = counted
     for sweep in range(SWEEPS):
@@ -313,8 +323,11 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
             own = np.flatnonzero((pairs & 1 == 1) & (pairs > 1))
             values = []
             for chain in range(draws):
-                tables = seated(batch, own, pairs >> 1, restaurants(batch, found, words, sweep, chain), sweep, chain)
-                values += [np.bincount(side[own], tables, len(batch.words)).astype(np.int64) for side in (batch.followers, batch.contexts)]
+                opened = np.zeros((2, len(batch.words)), np.int64)
+                for part, tables in seated(batch, own, pairs >> 1, restaurants(batch, found, words, sweep, chain), sweep, chain):
+                    for total, side in zip(opened, (batch.followers, batch.contexts)):
+                        total += np.bincount(side[part], tables, len(total)).astype(np.int64)
+                values += list(opened)
             return list(batch.ask(TABLES + sweep, *values))
 
         before = [tables for _, tables in parents[-1]] if parents else [n_words] * draws
@@ -331,15 +344,20 @@ def score_texts(documents: DataFrame, trains: Column, draws: int = DRAWS, doc_id
 
     def score(batch: Batch, found: list[dict]) -> list[dict]:
         words, pairs = batch.answer(found, WORD), batch.answer(found, PAIR) >> 1
-        customers, every = words[batch.contexts], np.arange(len(pairs))
         likely = np.zeros(len(pairs))
         for chain in range(draws):
-            tables = seated(batch, every, pairs, restaurants(batch, found, words, SWEEPS - 1, chain), SWEEPS - 1, chain)
             parent, opened = restaurants(batch, found, words, SWEEPS, chain)
-            likely += (pairs - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[batch.contexts]) * parent[batch.followers]) / (STRENGTH + customers)
-        model = np.log10(likely / draws)[np.searchsorted(batch.distinct, batch.spots)]
-        base = np.log10((words + 0.1) / (n_tokens + 0.1 * (n_words + 1)))[batch.codes]
-        sums = (np.add.reduceat(column, batch.starts) for column in ((words > 0)[batch.codes].astype(np.int64), base, model))
+            for part, tables in seated(batch, np.arange(len(pairs)), pairs, restaurants(batch, found, words, SWEEPS - 1, chain), SWEEPS - 1, chain):
+                context = batch.contexts[part]
+                likely[part] += (pairs[part] - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[context]) * parent[batch.followers[part]]) / (STRENGTH + words[context])
+
+        model, base = np.log10(likely / draws), np.log10((words + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
+        sums, spots = (np.zeros(len(batch.starts), np.int64), np.zeros(len(batch.starts)), np.zeros(len(batch.starts))), batch.spots()
+        for texts in np.array_split(np.arange(len(batch.starts)), min(len(batch.starts), -(-len(spots) // _AT_ONCE))):
+            first, last = batch.starts[texts[0]], batch.starts[texts[-1]] + batch.sizes[texts[-1]]
+            codes, places = batch.codes[first:last], np.searchsorted(batch.distinct, spots[first:last])
+            for total, values in zip(sums, ((words > 0)[codes].astype(np.int64), base[codes], model[places])):
+                total[texts] = np.add.reduceat(values, batch.starts[texts] - first)
         return [{"doc_id": i, "trains": bool(t), "n_tokens": int(n), "n_known": int(k), "train_tokens": n_tokens, "base_score": float(b), "score": float(s)}
                 for i, t, n, k, b, s in zip(batch.doc_ids, batch.learnt, batch.sizes, *sums)]
 
