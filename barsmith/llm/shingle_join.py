@@ -194,7 +194,7 @@ def _similar_classes(classes: DataFrame, similarity: int) -> DataFrame:
 
     The index holds each group once for each shingle of its prefix, however many classes are in it. Size and place
     are the same for all of a group, so pairs of groups are filtered before any class is looked at. At first
-    only the hub of each shingle, one class of its first group, meets the classes of the other groups. Groups that
+    only the hub of each shingle, one class of the group that can share most of itself, meets the classes of the other groups. Groups that
     this leaves in different components are then paired with each other, and their classes compared across components.
     """
     groups = classes.groupBy("group").agg(*(F.first(name).alias(name) for name in ("size", "own", "prefix")), F.min("class").alias("leader"), F.count("*").alias("members"))
@@ -218,7 +218,9 @@ def _similar_classes(classes: DataFrame, similarity: int) -> DataFrame:
     def ordered(one: str, other: str) -> tuple[Column, Column]:
         return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
-    hubs = postings.groupBy("key").agg(F.min(F.struct("info", "leader")).alias("hub"), F.sum("members").alias("classes")).where("classes > 1")
+    # The original of many near copies has few shingles that are rarer than theirs, so most of it can be shared; a short part of it has, too.
+    central = F.struct(F.col("info.left") / F.col("info.size"), "info.size", "leader")
+    hubs = postings.groupBy("key").agg(F.max_by(F.struct("info", "leader"), central).alias("hub"), F.sum("members").alias("classes")).where("classes > 1")
     met = postings.join(hubs, "key").where(may_link(F.col("info"), F.col("hub.info")) & ((F.col("leader") != F.col("hub.leader")) | (F.col("members") > 1)))
     met = met.select("group", F.col("hub.leader").alias("hub")).distinct()
     linked = connected(verify(met.join(members, "group").where("class <> hub").select(*ordered("class", "hub")).distinct()))
