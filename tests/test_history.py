@@ -14,6 +14,7 @@ from frames import diff_multisets
 from pyspark.sql import functions as F
 
 from barsmith.operators import gaps, rebase, reconcile, risk
+from barsmith.plans import jobs
 from barsmith.sources import snapshot_files
 
 DAY = dt.datetime(2024, 1, 1)
@@ -145,3 +146,24 @@ def test_time_text_that_cannot_be_read_fails(spark, scratch_dir):
     pq.write_table(pa.table({"Date": ["4 July"], "ticker": ["A"], "ingested_at": ["2023-07-07T00:00:00"]}), f"{scratch_dir}/bad/a.parquet")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         snapshot_files.read_mixed_snapshots(spark, f"{scratch_dir}/bad").collect()
+
+
+def test_rows_of_large_files_spread_over_tasks(spark, scratch_dir):
+    # One file in four is a hundred times longer than the others.
+    for at in range(64):
+        n = 1000 if at % 4 == 0 else 10
+        pq.write_table(pa.table({"Date": pa.array([day(i) for i in range(n)], pa.timestamp("us")), **{name: [1.0] * n for name in ("Open", "High", "Low", "Close", "Volume")},
+                                 "ticker": [f"T{at}"] * n, "ingested_at": ["2027-01-01T00:00:00"] * n}), f"{scratch_dir}/T{at}_20270101.parquet")
+    # The list of fetches turns out small only while the query runs, as with many files.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    bronze = jobs.bronze_of_files(spark, scratch_dir)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = [r["count"] for r in bronze.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(rows) == 16 * 1000 + 48 * 10
+    assert max(rows) < sum(rows) / 4
